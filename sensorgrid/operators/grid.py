@@ -26,24 +26,31 @@ GRID_COLUMNS = ["recording_id", "sensor", "channel", "idx", "value"]
 
 
 def _bucket_means(readings: DataFrame, chosen: DataFrame, value_cols: list[str], step_us: int, partitions: int | None) -> DataFrame:
-    """Per file and bucket, the mean of each value column over distinct rows."""
+    """Per chosen file and bucket, the mean of each value column over distinct rows.
+
+    Rows are hashed on ``(file_id, idx)`` once; deduplication and the bucket
+    mean both reuse that partitioning, and the file's recording and sensor
+    are joined onto the (much smaller) bucket table afterwards.
+    """
     raw_cols = readings.columns
     t_us = F.round(F.col("seconds_elapsed") * F.lit(1_000_000.0)).cast("bigint")
     rows = (
         readings.where(F.col("seconds_elapsed").isNotNull())
-        .join(chosen.select("file_id", "recording_id", "sensor"), "file_id")
+        .join(chosen.select("file_id"), "file_id", "left_semi")
         .withColumn("idx", F.floor(t_us / F.lit(step_us)).cast("bigint"))
     )
     keyed = rows.repartition(partitions, "file_id", "idx") if partitions else rows.repartition("file_id", "idx")
     distinct = keyed.dropDuplicates(raw_cols + ["idx"])
     means = [F.avg(F.when(~F.isnan(F.col(c)), F.col(c))).alias(c) for c in value_cols]
-    return distinct.groupBy("file_id", "recording_id", "sensor", "idx").agg(*means)
+    buckets = distinct.groupBy("file_id", "idx").agg(*means)
+    return buckets.join(chosen.select("file_id", "recording_id", "sensor"), "file_id")
 
 
-def resample_readings(tables: dict[str, DataFrame], step_us: int = STEP_US, partitions: int | None = None) -> DataFrame:
+def resample_readings(tables: dict[str, DataFrame], step_us: int = STEP_US, partitions: int | None = None, chosen: DataFrame | None = None) -> DataFrame:
     """Mean of each channel per recording and time bucket; all-null buckets are absent."""
-    chosen = choose_sensor_files(tables["sensor_files"], tables["sensor_catalog"], tables["recordings"])
-    require_loaded(chosen)
+    if chosen is None:
+        chosen = choose_sensor_files(tables["sensor_files"], tables["sensor_catalog"], tables["recordings"])
+        require_loaded(chosen)
     parts = []
     for name, cols in READING_LAYOUTS.items():
         wide = _bucket_means(tables[name], chosen, cols, step_us, partitions)
@@ -95,14 +102,33 @@ def dense_spine(keys: DataFrame, bounds: DataFrame, chunk_steps: int = CHUNK_STE
 
 
 def synchronise(resampled: DataFrame, chunk_steps: int = CHUNK_STEPS, partitions: int | None = None) -> DataFrame:
-    """Dense grid: each channel of a recording over the recording's whole span."""
-    bounds = recording_bounds(resampled)
-    keys = resampled.select("recording_id", "sensor", "channel").distinct()
+    """Dense grid: each channel of a recording over the recording's whole span.
+
+    ``resampled`` is read three times (span, channel list, values); pass a
+    materialised table (see ``build_grid``) rather than a long lineage.
+    """
+    spans = resampled.groupBy("recording_id", "sensor", "channel").agg(F.min("idx").alias("lo"), F.max("idx").alias("hi"))
+    bounds = spans.groupBy("recording_id").agg(F.min("lo").alias("lo"), F.max("hi").alias("hi"))
+    keys = spans.select("recording_id", "sensor", "channel")
     spine = dense_spine(keys, bounds, chunk_steps, partitions)
     values = resampled.select("recording_id", "channel", "idx", "value")
     return spine.join(values, ["recording_id", "channel", "idx"], "left").select(*GRID_COLUMNS)
 
 
+def build_grid(tables: dict[str, DataFrame], step_us: int = STEP_US, chunk_steps: int = CHUNK_STEPS) -> DataFrame:
+    """The dense grid of every labelled recording, materialised for reuse.
+
+    The chosen-file table, the bucket means and the grid are each written with
+    ``checkpoint()`` to the session's checkpoint folder, which cuts the
+    lineage so later operators (which read the grid several times) never
+    rescan the raw readings, and a lost executor recomputes from the stored copy.
+    """
+    chosen = choose_sensor_files(tables["sensor_files"], tables["sensor_catalog"], tables["recordings"]).checkpoint()
+    require_loaded(chosen)
+    resampled = resample_readings(tables, step_us, chosen=chosen).checkpoint()
+    return synchronise(resampled, chunk_steps).checkpoint()
+
+
 def catalog_channels(catalog: DataFrame) -> list[str]:
     """``<sensor>_<column>`` for every value column of every catalog sensor, in catalog order."""
     out = []

@@ -9,10 +9,13 @@ entry points a data team schedules; the operators they compose live in
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from sensorgrid.operators import clean as C
 from sensorgrid.operators import grid as G
 from sensorgrid.sources import files as S
-from sensorgrid.sources.tables import read_table
+from sensorgrid.session import checkpoint_root
+from sensorgrid.sources.tables import catalog_rows, read_table
 
 RAW_TABLES = [
     "recordings",
@@ -60,10 +63,60 @@ def resample_grid(spark: SparkSession, root: str) -> DataFrame:
 
 
 def synchronise_sensors(spark: SparkSession, root: str) -> DataFrame:
-    return G.synchronise(G.resample_readings(raw_tables(spark, root)))
+    return grid(spark, root)
 
 
 def widen_channels(spark: SparkSession, root: str) -> DataFrame:
     t = raw_tables(spark, root)
-    grid = G.synchronise(G.resample_readings(t))
-    return G.widen(grid, G.catalog_channels(t["sensor_catalog"]))
+    return G.widen(grid(spark, root), G.catalog_channels(t["sensor_catalog"]))
+
+
+def grid(spark: SparkSession, root: str) -> DataFrame:
+    """The dense 100 ms grid of every labelled recording, materialised once."""
+    checkpoint_root(spark)
+    return G.build_grid(raw_tables(spark, root))
+
+
+# -- cleaning ----------------------------------------------------------------
+
+
+def fill_for_filter(spark: SparkSession, root: str) -> DataFrame:
+    return C.fill_for_filter(grid(spark, root))
+
+
+def moving_average(spark: SparkSession, root: str) -> DataFrame:
+    return C.moving_average(grid(spark, root), k=5)
+
+
+def savitzky_golay(spark: SparkSession, root: str) -> DataFrame:
+    return C.savitzky_golay(grid(spark, root), length=11, order=3)
+
+
+def butterworth(spark: SparkSession, root: str) -> DataFrame:
+    return C.butterworth(grid(spark, root), cutoff_hz=3.408, fs=10.0, order=4, kind="bandpass")
+
+
+def filter_channels(spark: SparkSession, root: str) -> DataFrame:
+    t = raw_tables(spark, root)
+    g = grid(spark, root)
+    sensors = {"Accelerometer", "WatchAccelerometer"}
+    names = [c for c in G.catalog_channels(t["sensor_catalog"]) if c.rsplit("_", 1)[0] in sensors]
+    return C.filter_channels(g, names, method="savitzky_golay").select("recording_id", "channel", "idx", "value")
+
+
+def gap_runs(spark: SparkSession, root: str) -> DataFrame:
+    return C.gap_runs(grid(spark, root), max_gap=14)
+
+
+def interpolate_linear(spark: SparkSession, root: str) -> DataFrame:
+    return C.interpolate_linear(grid(spark, root), max_gap=14)
+
+
+def forward_fill(spark: SparkSession, root: str) -> DataFrame:
+    return C.forward_fill(grid(spark, root), max_gap=14)
+
+
+def magnitude_channels(spark: SparkSession, root: str) -> DataFrame:
+    t = raw_tables(spark, root)
+    g = grid(spark, root)
+    return C.magnitude_channels(g, C.motion_sensors(catalog_rows(t["sensor_catalog"])))
