@@ -12,6 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorgrid.operators import clean as C
+from sensorgrid.operators import features as FE
+from sensorgrid.operators import windows as W
+from sensorgrid.operators.windows import WindowConfig
 from sensorgrid.operators import grid as G
 from sensorgrid.sources import files as S
 from sensorgrid.session import checkpoint_root
@@ -120,3 +123,54 @@ def magnitude_channels(spark: SparkSession, root: str) -> DataFrame:
     t = raw_tables(spark, root)
     g = grid(spark, root)
     return C.magnitude_channels(g, C.motion_sensors(catalog_rows(t["sensor_catalog"])))
+
+
+# -- windows and features ----------------------------------------------------
+
+WINDOWS = WindowConfig()
+
+
+def anchor_windows(spark: SparkSession, root: str) -> DataFrame:
+    w, s = WINDOWS.anchor()
+    return W.anchor_windows(FE.recording_segments(grid(spark, root)), ["recording_id"], w, s)
+
+
+def context_windows(spark: SparkSession, root: str) -> DataFrame:
+    g = grid(spark, root)
+    w, s = WINDOWS.anchor()
+    sensors = g.select("recording_id", "sensor").distinct()
+    lengths = W.context_lengths(FE.recording_segments(g), sensors, ["recording_id"], WINDOWS)
+    return W.context_windows(lengths, ["recording_id"], w, s)
+
+
+def _family(spark: SparkSession, root: str, family: str, with_n: bool) -> DataFrame:
+    out = FE.window_features(grid(spark, root), cfg=WINDOWS, families=(family,))
+    names = FE.feature_names((family,))
+    return out.select("recording_id", "window_id", "channel", *(["n"] if with_n else []), *names)
+
+
+def time_domain_features(spark: SparkSession, root: str) -> DataFrame:
+    return _family(spark, root, "time", with_n=True)
+
+
+def spectral_features(spark: SparkSession, root: str) -> DataFrame:
+    return _family(spark, root, "spectral", with_n=False)
+
+
+def statistical_features(spark: SparkSession, root: str) -> DataFrame:
+    return _family(spark, root, "statistical", with_n=False)
+
+
+def cross_sensor_features(spark: SparkSession, root: str) -> DataFrame:
+    t = raw_tables(spark, root)
+    g = grid(spark, root)
+    mags = C.magnitude_channels(g, C.motion_sensors(catalog_rows(t["sensor_catalog"])))
+    return FE.cross_sensor_features(mags, FE.recording_segments(g), ["recording_id"], WINDOWS)
+
+
+def extract_features(spark: SparkSession, root: str) -> DataFrame:
+    g = grid(spark, root)
+    wide = FE.window_features(g, cfg=WINDOWS)
+    long = FE.long_features(wide, ["recording_id"], FE.feature_names())
+    meta = S.recording_metadata(read_table(spark, root, "recordings")).select("recording_id", "subject", "label")
+    return long.join(meta, "recording_id").select("recording_id", "window_id", "subject", "label", "feature", "value")
