@@ -16,9 +16,12 @@ from sensorgrid.operators import features as FE
 from sensorgrid.operators import windows as W
 from sensorgrid.operators.windows import WindowConfig
 from sensorgrid.operators import grid as G
+from sensorgrid.operators import metrics as M
+from sensorgrid.operators import trials as TR
+from sensorgrid.operators import profile as P
 from sensorgrid.sources import files as S
 from sensorgrid.session import checkpoint_root
-from sensorgrid.sources.tables import catalog_rows, read_table
+from sensorgrid.sources.tables import READING_LAYOUTS, catalog_rows, read_table
 
 RAW_TABLES = [
     "recordings",
@@ -174,3 +177,90 @@ def extract_features(spark: SparkSession, root: str) -> DataFrame:
     long = FE.long_features(wide, ["recording_id"], FE.feature_names())
     meta = S.recording_metadata(read_table(spark, root, "recordings")).select("recording_id", "subject", "label")
     return long.join(meta, "recording_id").select("recording_id", "window_id", "subject", "label", "feature", "value")
+
+
+# -- profiling ---------------------------------------------------------------
+
+
+def sensor_summary(spark: SparkSession, root: str) -> DataFrame:
+    return P.sensor_summary(grid(spark, root))
+
+
+def missing_report(spark: SparkSession, root: str) -> DataFrame:
+    return P.missing_report(grid(spark, root))
+
+
+def constant_channels(spark: SparkSession, root: str) -> DataFrame:
+    return P.constant_channels(grid(spark, root))
+
+
+def iqr_outliers(spark: SparkSession, root: str) -> DataFrame:
+    return P.iqr_outliers(grid(spark, root))
+
+
+def class_balance(spark: SparkSession, root: str) -> DataFrame:
+    return P.class_balance(grid(spark, root), recording_metadata(spark, root))
+
+
+def approx_channel_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return P.approx_channel_quantiles(grid(spark, root))
+
+
+def file_summary(spark: SparkSession, root: str) -> DataFrame:
+    t = raw_tables(spark, root)
+    chosen = S.choose_sensor_files(t["sensor_files"], t["sensor_catalog"], t["recordings"])
+    parts = [P.file_summary(S.chosen_file_rows(t[name], chosen), cols) for name, cols in READING_LAYOUTS.items()]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+# -- stored predictions ------------------------------------------------------
+
+
+def _predictions(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "window_predictions")
+
+
+def classification_metrics(spark: SparkSession, root: str) -> DataFrame:
+    return M.classification_metrics(_predictions(spark, root))
+
+
+def roc_auc(spark: SparkSession, root: str) -> DataFrame:
+    return M.roc_auc(_predictions(spark, root))
+
+
+def per_class_metrics(spark: SparkSession, root: str) -> DataFrame:
+    return M.per_class_metrics(_predictions(spark, root))
+
+
+def confusion_matrix(spark: SparkSession, root: str) -> DataFrame:
+    return M.confusion_matrix(_predictions(spark, root))
+
+
+def classification_report(spark: SparkSession, root: str) -> DataFrame:
+    return M.classification_report(_predictions(spark, root))
+
+
+def rank_models(spark: SparkSession, root: str) -> DataFrame:
+    return M.rank_models(M.classification_metrics(_predictions(spark, root)))
+
+
+# -- tuning trials -----------------------------------------------------------
+
+
+def best_trial(spark: SparkSession, root: str) -> DataFrame:
+    return TR.best_trial(read_table(spark, root, "tuning_trials"))
+
+
+def resume_study(spark: SparkSession, root: str) -> DataFrame:
+    return TR.resume_study(read_table(spark, root, "tuning_trials"))
+
+
+def trial_history(spark: SparkSession, root: str) -> DataFrame:
+    return TR.trial_history(read_table(spark, root, "tuning_trials"))
+
+
+def trial_params(spark: SparkSession, root: str) -> DataFrame:
+    return TR.trial_params(read_table(spark, root, "tuning_trials"))

@@ -132,6 +132,11 @@ def reading_rows(readings: DataFrame, chosen: DataFrame, value_cols: list[str])
     )
 
 
+def chosen_file_rows(readings: DataFrame, chosen: DataFrame) -> DataFrame:
+    """Distinct reading rows of the chosen files, tagged with their sensor."""
+    return readings.join(chosen.select("file_id", "sensor"), "file_id").dropDuplicates(readings.columns)
+
+
 def unpivot_values(wide: DataFrame, ids: list[str], value_cols: list[str]) -> DataFrame:
     """One row per id row and value column, ``channel = <sensor>_<column>``."""
     long = wide.unpivot(ids, value_cols, "column", "value")
