@@ -16,6 +16,7 @@ from sensorgrid.operators import features as FE
 from sensorgrid.operators import windows as W
 from sensorgrid.operators.windows import WindowConfig
 from sensorgrid.operators import grid as G
+from sensorgrid.operators import matrix as X
 from sensorgrid.operators import metrics as M
 from sensorgrid.operators import trials as TR
 from sensorgrid.operators import profile as P
@@ -264,3 +265,66 @@ def trial_history(spark: SparkSession, root: str) -> DataFrame:
 
 def trial_params(spark: SparkSession, root: str) -> DataFrame:
     return TR.trial_params(read_table(spark, root, "tuning_trials"))
+
+
+# -- feature matrix ----------------------------------------------------------
+
+MASK = ["HeartRate_bpm__mean", "Accelerometer_x__std", "WatchAccelerometer_x__dominant_frequency", "not_a_feature"]
+SUBSET = ["HARD", "SOFT"]
+CHAIN = ["variance", "correlation", "no_such_method"]
+
+
+def _matrix(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "feature_matrix")
+
+
+def _with_folds(spark: SparkSession, root: str) -> DataFrame:
+    m = _matrix(spark, root)
+    folds = X.assign_folds(m).select("recording_id", "window_id", "fold")
+    return m.join(folds, ["recording_id", "window_id"])
+
+
+def validate_features(spark: SparkSession, root: str) -> DataFrame:
+    return X.validate_features(_matrix(spark, root))
+
+
+def correlation_matrix(spark: SparkSession, root: str) -> DataFrame:
+    return X.correlation_matrix(_matrix(spark, root))
+
+
+def select_variance(spark: SparkSession, root: str) -> DataFrame:
+    return X.select_variance(_matrix(spark, root), threshold=0.01)
+
+
+def select_correlation(spark: SparkSession, root: str) -> DataFrame:
+    return X.select_correlation(_matrix(spark, root), threshold=0.95)
+
+
+def selection_chain(spark: SparkSession, root: str) -> DataFrame:
+    m = _matrix(spark, root)
+    train = _with_folds(spark, root).where("fold != 0")
+    return X.selection_chain(train, CHAIN, X.feature_columns(m))
+
+
+def apply_feature_mask(spark: SparkSession, root: str) -> DataFrame:
+    return X.apply_feature_mask(_matrix(spark, root), MASK)
+
+
+def encode_labels(spark: SparkSession, root: str) -> DataFrame:
+    return X.encode_labels(_with_folds(spark, root).where("fold != 0"))
+
+
+def assign_folds(spark: SparkSession, root: str) -> DataFrame:
+    return X.assign_folds(_matrix(spark, root))
+
+
+def class_subset(spark: SparkSession, root: str) -> DataFrame:
+    return X.class_subset(_matrix(spark, root), SUBSET).select("recording_id", "window_id", "label")
+
+
+def split_stratified(spark: SparkSession, root: str) -> DataFrame:
+    return X.split_stratified(_matrix(spark, root), test_share=0.2, seed=42)
+
+
+def build_sequences(spark: SparkSession, root: str) -> DataFrame:
+    return X.build_sequences(_matrix(spark, root))
