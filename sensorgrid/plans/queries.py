@@ -18,6 +18,7 @@ from sensorgrid.operators.windows import WindowConfig
 from sensorgrid.operators import grid as G
 from sensorgrid.operators import matrix as X
 from sensorgrid.operators import metrics as M
+from sensorgrid.operators import models as MD
 from sensorgrid.operators import trials as TR
 from sensorgrid.operators import profile as P
 from sensorgrid.sources import files as S
@@ -328,3 +329,65 @@ def split_stratified(spark: SparkSession, root: str) -> DataFrame:
 
 def build_sequences(spark: SparkSession, root: str) -> DataFrame:
     return X.build_sequences(_matrix(spark, root))
+
+
+# -- models ------------------------------------------------------------------
+
+HOLDOUT_SUBJECT = "s01"
+
+
+def _fold_split(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame, list[str]]:
+    m = _with_folds(spark, root)
+    cols = X.feature_columns(_matrix(spark, root))
+    rows = MD.usable_rows(m, cols)
+    return rows.where("fold != 0"), rows.where("fold = 0"), cols
+
+
+def random_forest(spark: SparkSession, root: str) -> DataFrame:
+    train, test, cols = _fold_split(spark, root)
+    return MD.random_forest(train, test, cols)[0]
+
+
+def boosted_trees(spark: SparkSession, root: str) -> DataFrame:
+    train, test, cols = _fold_split(spark, root)
+    return MD.boosted_trees(train, test, cols)
+
+
+def feature_importance(spark: SparkSession, root: str) -> DataFrame:
+    train, test, cols = _fold_split(spark, root)
+    _, model, _ = MD.random_forest(train, test, cols)
+    return MD.importances(spark, model, cols)
+
+
+def top_features(spark: SparkSession, root: str) -> DataFrame:
+    return MD.top_features(feature_importance(spark, root), 10)
+
+
+def grouped_cv(spark: SparkSession, root: str) -> DataFrame:
+    m = _matrix(spark, root)
+    cols = X.feature_columns(m)
+    rows = MD.usable_rows(m, cols)
+    train = rows.where(F.col("subject") != HOLDOUT_SUBJECT)
+    holdout = rows.where(F.col("subject") == HOLDOUT_SUBJECT)
+    folds = X.assign_folds(train)
+    return MD.grouped_cv(train, folds, holdout, cols, ["random_forest", "boosted_trees"])
+
+
+def select_rfe(spark: SparkSession, root: str) -> DataFrame:
+    m = _matrix(spark, root)
+    cols = X.feature_columns(m)
+    kept = MD.select_rfe(MD.usable_rows(m, cols), cols, keep=10, trees=50)
+    return spark.createDataFrame([(c,) for c in kept], "feature string")
+
+
+def select_l1(spark: SparkSession, root: str) -> DataFrame:
+    m = _matrix(spark, root)
+    cols = X.feature_columns(m)
+    return MD.select_l1(MD.usable_rows(m, cols), cols, inverse_strength=0.1)
+
+
+def tune_model(spark: SparkSession, root: str) -> DataFrame:
+    m = _matrix(spark, root)
+    cols = X.feature_columns(m)
+    rows = MD.usable_rows(m, cols)
+    return MD.tune_forest(rows, X.assign_folds(m), cols, trials=20, seed=42)
