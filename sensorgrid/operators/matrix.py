@@ -39,6 +39,12 @@ def all_finite(cols: list[str]) -> Column:
     return cond
 
 
+def content_fingerprint(frame: DataFrame) -> str:
+    """A short, order-independent digest of a table's rows (row count and summed row hashes)."""
+    row = frame.agg(F.count(F.lit(1)).alias("n"), F.sum(F.xxhash64(*frame.columns).cast("decimal(38,0)")).alias("h")).first()
+    return f"{row['n']}-{abs(int(row['h'] or 0)) % (1 << 64):016x}"
+
+
 # -- validation ----------------------------------------------------------------
 
 

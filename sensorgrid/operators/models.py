@@ -11,18 +11,23 @@ from __future__ import annotations
 
 import json
 import random
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Window
+from pyspark.storagelevel import StorageLevel
+from pyspark.util import inheritable_thread_target
 from pyspark.sql import functions as F
 
 from sensorgrid.operators import matrix as X
 from sensorgrid.operators.metrics import classification_metrics
 
 SEED = 42
+PARALLELISM = 8  # fits submitted to the cluster at once during cross-validation and search
 
 
 @dataclass(frozen=True)
@@ -49,10 +54,16 @@ def usable_rows(matrix: DataFrame, cols: list[str]) -> DataFrame:
 
 def _assemble(frame: DataFrame, cols: list[str], codes: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     vec = VectorAssembler(inputCols=cols, outputCol="features").transform(frame.select("recording_id", "window_id", "label", *extra, *cols))
+    vec = vec.select("recording_id", "window_id", "label", *extra, "features")
     return vec.join(F.broadcast(codes), "label", "left").withColumn("y", F.col("code").cast("double"))
 
 
-def _decode(scored: DataFrame, codes: DataFrame, prob: str) -> DataFrame:
+def vectors(frame: DataFrame, cols: list[str], codes: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+    """Feature vectors and class codes, assembled once and kept for repeated fits."""
+    return _assemble(frame, cols, codes, extra).persist(StorageLevel.MEMORY_AND_DISK)
+
+
+def _decode(scored: DataFrame, codes: DataFrame, prob) -> DataFrame:
     names = codes.select(F.col("code").cast("int").alias("pred_code"), F.col("label").alias("predicted"))
     probs = scored.withColumn("probability", prob if not isinstance(prob, str) else vector_to_array(F.col(prob)))
     idx = F.array_position(F.col("probability"), F.array_max("probability")) - 1
@@ -60,46 +71,82 @@ def _decode(scored: DataFrame, codes: DataFrame, prob: str) -> DataFrame:
     return out.select("recording_id", "window_id", "label", "predicted", "probability")
 
 
-def fit_forest(train: DataFrame, cols: list[str], codes: DataFrame, s: ForestSettings = ForestSettings(), weight: str | None = None):
-    rf = RandomForestClassifier(
+def run_parallel(tasks: list, parallelism: int = PARALLELISM) -> list:
+    """Run independent fitting functions as concurrent Spark jobs, results in task order.
+
+    Small fits leave most of a cluster idle, so (like ``CrossValidator``'s
+    ``parallelism``) several are submitted at once; each is still a
+    distributed job.
+    """
+    if parallelism <= 1 or len(tasks) <= 1:
+        return [t() for t in tasks]
+    with ThreadPoolExecutor(max_workers=min(parallelism, len(tasks))) as pool:
+        futures = [pool.submit(inheritable_thread_target(t)) for t in tasks]
+        return [f.result() for f in futures]
+
+
+def _forest(s: ForestSettings) -> RandomForestClassifier:
+    return RandomForestClassifier(
         featuresCol="features", labelCol="y", numTrees=s.trees, maxDepth=min(s.depth, 30), minInstancesPerNode=s.min_leaf,
         featureSubsetStrategy=s.subset, seed=s.seed,
     )
+
+
+def fit_forest(train: DataFrame, cols: list[str], codes: DataFrame, s: ForestSettings = ForestSettings(), weight: str | None = None):
+    rf = _forest(s)
     if weight:
         rf = rf.setWeightCol(weight)
     return rf.fit(_assemble(train, cols, codes, (weight,) if weight else ()))
 
 
-def random_forest(train: DataFrame, test: DataFrame, cols: list[str], s: ForestSettings = ForestSettings()) -> tuple[DataFrame, object, DataFrame]:
-    """Fit on ``train`` and score ``test``; returns predictions, the model and the label codes."""
-    codes = X.encode_labels(train)
-    model = fit_forest(train, cols, codes, s)
-    scored = model.transform(_assemble(test, cols, codes))
-    return _decode(scored, codes, "probability"), model, codes
+def forest_on_vectors(train_vec: DataFrame, test_vec: DataFrame, codes: DataFrame, s: ForestSettings = ForestSettings()):
+    """Fit a forest on assembled training vectors and score assembled test vectors."""
+    model = _forest(s).fit(train_vec)
+    return _decode(model.transform(test_vec), codes, "probability"), model
 
 
-def boosted_trees(train: DataFrame, test: DataFrame, cols: list[str], s: BoostingSettings = BoostingSettings()) -> DataFrame:
-    """One binary boosted model per training class; class scores normalised to probabilities."""
-    codes = X.encode_labels(train)
+def boosting_on_vectors(train_vec: DataFrame, test_vec: DataFrame, codes: DataFrame, s: BoostingSettings = BoostingSettings(),
+                        parallelism: int = PARALLELISM) -> DataFrame:
+    """One binary boosted model per class present in training (one against the rest).
+
+    Class scores are normalised to sum to one; a class absent from the
+    training rows gets probability 0.  The per-class fits run concurrently.
+    """
     k = codes.count()
-    data = _assemble(train, cols, codes).cache()
-    target = _assemble(test, cols, codes).select("recording_id", "window_id", "label", "features")
-    scores = []
-    for code in range(k):
-        gbt = GBTClassifier(featuresCol="features", labelCol="yk", maxIter=s.rounds, stepSize=s.rate, maxDepth=s.depth, seed=s.seed)
-        model = gbt.fit(data.withColumn("yk", (F.col("y") == code).cast("double")))
-        part = model.transform(target).select("recording_id", "window_id", vector_to_array("probability")[1].alias(f"p{code}"))
-        scores.append(part)
+    present = sorted(r["y"] for r in train_vec.select("y").distinct().collect())
+    target = test_vec.select("recording_id", "window_id", "label", "features")
+
+    def one(code):
+        def fit():
+            gbt = GBTClassifier(featuresCol="features", labelCol="yk", maxIter=s.rounds, stepSize=s.rate, maxDepth=s.depth, seed=s.seed)
+            model = gbt.fit(train_vec.withColumn("yk", (F.col("y") == code).cast("double")))
+            return model.transform(target).select("recording_id", "window_id", vector_to_array("probability")[1].alias(f"p{int(code)}"))
+        return fit
+
+    parts = run_parallel([one(c) for c in present], parallelism)
     out = target.select("recording_id", "window_id", "label")
-    for part in scores:
+    for part in parts:
         out = out.join(part, ["recording_id", "window_id"])
-    raw = F.array(*[F.col(f"p{c}") for c in range(k)])
+    raw = F.array(*[F.col(f"p{c}") if float(c) in present else F.lit(0.0) for c in range(k)])
     total = F.aggregate(raw, F.lit(0.0), lambda a, v: a + v)
     prob = F.transform(raw, lambda v: v / total)
-    data.unpersist()
     return _decode(out, codes, prob)
 
 
+def random_forest(train: DataFrame, test: DataFrame, cols: list[str], s: ForestSettings = ForestSettings()) -> tuple[DataFrame, object, DataFrame]:
+    """Fit on ``train`` and score ``test``; returns predictions, the model and the label codes."""
+    codes = X.encode_labels(train)
+    preds, model = forest_on_vectors(_assemble(train, cols, codes), _assemble(test, cols, codes), codes, s)
+    return preds, model, codes
+
+
+def boosted_trees(train: DataFrame, test: DataFrame, cols: list[str], s: BoostingSettings = BoostingSettings()) -> DataFrame:
+    """Multiclass boosting as one binary boosted model per training class."""
+    codes = X.encode_labels(train).persist()
+    train_vec = vectors(train, cols, codes)
+    return boosting_on_vectors(train_vec, _assemble(test, cols, codes), codes, s)
+
+
 def importances(spark, model, cols: list[str]) -> DataFrame:
     """Named tree importances (non-negative, summing to one)."""
     values = model.featureImportances.toArray().tolist()
@@ -118,35 +165,61 @@ def score(predictions: DataFrame) -> tuple[float, float]:
     return float(m["accuracy"]), float(m["f1_weighted"])
 
 
-MODELS = {
-    "random_forest": lambda tr, te, cols: random_forest(tr, te, cols)[0],
-    "boosted_trees": lambda tr, te, cols: boosted_trees(tr, te, cols),
-}
+def _fit_on_vectors(name: str, train_vec: DataFrame, test_vec: DataFrame, codes: DataFrame) -> DataFrame:
+    if name == "random_forest":
+        return forest_on_vectors(train_vec, test_vec, codes)[0]
+    if name == "boosted_trees":
+        return boosting_on_vectors(train_vec, test_vec, codes, parallelism=1)
+    raise ValueError(f"unknown model {name!r}")
+
+
+MODELS = ("random_forest", "boosted_trees")
+
+
+def _summary(name: str, per: list[tuple[int, float, float]]) -> list[tuple]:
+    out = [(name, f, "fold", a, b) for f, a, b in per]
+    if per:
+        n = len(per)
+        ma = sum(a for _, a, _ in per) / n
+        mf = sum(b for _, _, b in per) / n
+        sa = (sum((a - ma) ** 2 for _, a, _ in per) / n) ** 0.5
+        sf = (sum((b - mf) ** 2 for _, _, b in per) / n) ** 0.5
+        out += [(name, None, "mean", ma, mf), (name, None, "std", sa, sf)]
+    return out
+
 
+def grouped_cv(rows: DataFrame, folds: DataFrame, holdout: DataFrame | None, cols: list[str], models: list[str],
+               parallelism: int = PARALLELISM) -> DataFrame:
+    """Per model: accuracy and weighted F1 per fold, their mean and population std, and a hold-out score.
 
-def grouped_cv(rows: DataFrame, folds: DataFrame, holdout: DataFrame | None, cols: list[str], models: list[str]) -> DataFrame:
-    """Per model: accuracy and weighted F1 per fold, their mean and population std, and a hold-out score."""
+    Vectors are assembled once for all folds and models; codes come from all
+    cross-validation rows, so a class missing from some training folds is
+    simply never predicted there.  All fold fits run concurrently.
+    """
     spark = rows.sparkSession
-    data = rows.join(folds.select("recording_id", "window_id", "fold"), ["recording_id", "window_id"]).cache()
+    codes = X.encode_labels(rows).persist()
+    data = vectors(rows.join(folds.select("recording_id", "window_id", "fold"), ["recording_id", "window_id"]), cols, codes, ("fold",))
     fold_ids = sorted(r["fold"] for r in data.select("fold").distinct().collect())
+    scored_holdout = None
+    if holdout is not None and not holdout.isEmpty():
+        scored_holdout = _assemble(holdout, cols, codes)
+
+    def task(name, f):
+        def run():
+            if f is None:
+                return score(_fit_on_vectors(name, data, scored_holdout, codes))
+            return score(_fit_on_vectors(name, data.where(F.col("fold") != f), data.where(F.col("fold") == f), codes))
+        return run
+
+    jobs = [(name, f) for name in models for f in fold_ids] + ([(name, None) for name in models] if scored_holdout is not None else [])
+    results = dict(zip(jobs, run_parallel([task(n, f) for n, f in jobs], parallelism)))
     out = []
     for name in models:
-        fit = MODELS[name]
-        per = []
-        for f in fold_ids:
-            acc, f1 = score(fit(data.where(F.col("fold") != f), data.where(F.col("fold") == f), cols))
-            per.append((acc, f1))
-            out.append((name, f, "fold", acc, f1))
-        if per:
-            ma = sum(a for a, _ in per) / len(per)
-            mf = sum(b for _, b in per) / len(per)
-            sa = (sum((a - ma) ** 2 for a, _ in per) / len(per)) ** 0.5
-            sf = (sum((b - mf) ** 2 for _, b in per) / len(per)) ** 0.5
-            out += [(name, None, "mean", ma, mf), (name, None, "std", sa, sf)]
-        if holdout is not None and not holdout.isEmpty():
-            acc, f1 = score(fit(data, holdout, cols))
-            out.append((name, None, "holdout", acc, f1))
+        out += _summary(name, [(f, *results[(name, f)]) for f in fold_ids])
+        if (name, None) in results:
+            out.append((name, None, "holdout", *results[(name, None)]))
     data.unpersist()
+    codes.unpersist()
     return spark.createDataFrame(out, "model string, fold int, kind string, accuracy double, f1_weighted double")
 
 
@@ -184,38 +257,79 @@ def select_l1(rows: DataFrame, cols: list[str], inverse_strength: float = 0.1, t
     return spark.createDataFrame([(c, v) for c, v in best if v > tol], "feature string, coefficient double")
 
 
-def tune_forest(rows: DataFrame, folds: DataFrame, cols: list[str], trials: int = 20, seed: int = SEED, done: dict | None = None, on_trial=None) -> DataFrame:
-    """Seeded random search over forest settings, scored by mean grouped-CV weighted F1.
+TRIAL_SCHEMA = "trial_number int, params string, mean_f1 double"
+
 
-    ``done`` maps trial numbers already finished (for instance read back from a
-    trial store) to their results, which are reused instead of refitted;
-    ``on_trial`` is called with each new result so it can be stored at once.
+class TrialStore:
+    """Finished search trials kept as one small Parquet folder per trial under ``path``.
+
+    A trial is written as soon as it finishes, so a search stopped midway
+    resumes with only the unfinished trials.  ``path`` should be on shared
+    storage (for instance under ``spark.checkpoint.dir``).
     """
+
+    def __init__(self, spark, path: str):
+        self.spark = spark
+        self.path = path
+
+    def load(self) -> dict[int, tuple]:
+        try:
+            rows = self.spark.read.schema(TRIAL_SCHEMA).parquet(f"{self.path}/trial=*").collect()
+        except AnalysisException:  # nothing stored yet
+            return {}
+        return {r["trial_number"]: (r["trial_number"], r["params"], r["mean_f1"]) for r in rows}
+
+    def save(self, result: tuple) -> None:
+        frame = self.spark.createDataFrame([result], TRIAL_SCHEMA).coalesce(1)
+        frame.write.mode("overwrite").parquet(f"{self.path}/trial={result[0]:06d}")
+
+
+def forest_search_space(trials: int, seed: int = SEED) -> list[dict]:
+    """The seeded random draws of forest settings, one per trial, identical on every run."""
     rng = random.Random(seed)
-    data = rows.join(folds.select("recording_id", "window_id", "fold"), ["recording_id", "window_id"]).cache()
-    fold_ids = sorted(r["fold"] for r in data.select("fold").distinct().collect())
-    results = []
-    done = done or {}
-    for t in range(trials):
-        params = {
+    out = []
+    for _ in range(trials):
+        out.append({
             "n_estimators": rng.randint(50, 500),
             "max_depth": rng.randint(3, 30),
             "min_samples_leaf": rng.randint(1, 10),
             "max_features": rng.choice(["sqrt", "log2", "all"]),
-        }
-        if t in done:
-            results.append(done[t])
-            continue
-        s = ForestSettings(trees=params["n_estimators"], depth=params["max_depth"], min_leaf=params["min_samples_leaf"], subset=params["max_features"], seed=seed)
-        f1s = []
-        for f in fold_ids:
-            preds, _, _ = random_forest(data.where(F.col("fold") != f), data.where(F.col("fold") == f), cols, s)
-            f1s.append(score(preds)[1])
-        res = (t, json.dumps(params, sort_keys=True), sum(f1s) / len(f1s))
-        results.append(res)
-        if on_trial:
-            on_trial(res)
+        })
+    return out
+
+
+def tune_forest(rows: DataFrame, folds: DataFrame, cols: list[str], trials: int = 20, seed: int = SEED,
+                store: TrialStore | None = None, parallelism: int = PARALLELISM) -> DataFrame:
+    """Seeded random search over forest settings, scored by mean grouped-CV weighted F1.
+
+    Features are assembled once and reused by every trial.  Trials already in
+    ``store`` with the same settings are reused instead of refitted; each new
+    trial is stored the moment it finishes.  Trials run concurrently.
+    """
+    spaces = forest_search_space(trials, seed)
+    done = store.load() if store else {}
+    codes = X.encode_labels(rows).persist()
+    data = vectors(rows.join(folds.select("recording_id", "window_id", "fold"), ["recording_id", "window_id"]), cols, codes, ("fold",))
+    fold_ids = sorted(r["fold"] for r in data.select("fold").distinct().collect())
+
+    def trial(t: int, params: dict):
+        def run():
+            s = ForestSettings(trees=params["n_estimators"], depth=params["max_depth"], min_leaf=params["min_samples_leaf"],
+                               subset=params["max_features"], seed=seed)
+            f1s = [score(forest_on_vectors(data.where(F.col("fold") != f), data.where(F.col("fold") == f), codes, s)[0])[1] for f in fold_ids]
+            res = (t, json.dumps(params, sort_keys=True), sum(f1s) / len(f1s))
+            if store:
+                store.save(res)
+            return res
+        return run
+
+    params_json = {t: json.dumps(p, sort_keys=True) for t, p in enumerate(spaces)}
+    reused = {t: r for t, r in done.items() if t in params_json and r[1] == params_json[t]}
+    todo = [t for t in range(trials) if t not in reused]
+    fresh = dict(zip(todo, run_parallel([trial(t, spaces[t]) for t in todo], parallelism)))
+    results = [reused.get(t) or fresh[t] for t in range(trials)]
     data.unpersist()
+    codes.unpersist()
     best = max(results, key=lambda r: (r[2], -r[0]))[0]
     spark = rows.sparkSession
     return spark.createDataFrame([(t, p, m, t == best) for t, p, m in results], "trial_number int, params string, mean_f1 double, best boolean")

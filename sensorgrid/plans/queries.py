@@ -8,6 +8,8 @@ entry points a data team schedules; the operators they compose live in
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -386,8 +388,15 @@ def select_l1(spark: SparkSession, root: str) -> DataFrame:
     return MD.select_l1(MD.usable_rows(m, cols), cols, inverse_strength=0.1)
 
 
+TUNING_TRIALS = 20
+TUNING_SEED = 42
+
+
 def tune_model(spark: SparkSession, root: str) -> DataFrame:
+    """Random search over forest settings; finished trials are stored and reused after a stop."""
     m = _matrix(spark, root)
     cols = X.feature_columns(m)
     rows = MD.usable_rows(m, cols)
-    return MD.tune_forest(rows, X.assign_folds(m), cols, trials=20, seed=42)
+    study = f"tune_model-{TUNING_SEED}-{TUNING_TRIALS}-{X.content_fingerprint(m)}"
+    store = MD.TrialStore(spark, os.path.join(checkpoint_root(spark), "trial-stores", study))
+    return MD.tune_forest(rows, X.assign_folds(m), cols, trials=TUNING_TRIALS, seed=TUNING_SEED, store=store)
