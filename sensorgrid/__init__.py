@@ -11,3 +11,12 @@ used only for the spectrum and the Butterworth recurrence.
 """
 
 __version__ = "0.1.0"
+
+# Python code that runs inside tasks (the spectrum, Butterworth and Gram
+# partials) is shipped with each task by value, so executors need no copy of
+# this package installed.
+import sys as _sys
+
+from pyspark import cloudpickle as _cloudpickle
+
+_cloudpickle.register_pickle_by_value(_sys.modules[__name__])

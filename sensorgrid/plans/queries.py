@@ -23,8 +23,10 @@ from sensorgrid.operators import metrics as M
 from sensorgrid.operators import models as MD
 from sensorgrid.operators import trials as TR
 from sensorgrid.operators import profile as P
+from sensorgrid.operators import splits as SP
+from sensorgrid.plans import jobs as J
 from sensorgrid.sources import files as S
-from sensorgrid.session import checkpoint_root
+from sensorgrid.session import checkpoint_root, scratch_path
 from sensorgrid.sources.tables import READING_LAYOUTS, catalog_rows, read_table
 
 RAW_TABLES = [
@@ -400,3 +402,63 @@ def tune_model(spark: SparkSession, root: str) -> DataFrame:
     study = f"tune_model-{TUNING_SEED}-{TUNING_TRIALS}-{X.content_fingerprint(m)}"
     store = MD.TrialStore(spark, os.path.join(checkpoint_root(spark), "trial-stores", study))
     return MD.tune_forest(rows, X.assign_folds(m), cols, trials=TUNING_TRIALS, seed=TUNING_SEED, store=store)
+
+
+# -- splits --------------------------------------------------------------------
+
+
+def split_blocks(spark: SparkSession, root: str) -> DataFrame:
+    w, s = WINDOWS.anchor()
+    return SP.time_blocks(SP.recording_spans(grid(spark, root)), w, s)
+
+
+def split_by_subject(spark: SparkSession, root: str) -> DataFrame:
+    return SP.split_by_subject(recording_metadata(spark, root))
+
+
+def split_within_subject(spark: SparkSession, root: str) -> DataFrame:
+    w, s = WINDOWS.anchor()
+    return SP.split_within_subject(SP.recording_spans(grid(spark, root)), recording_metadata(spark, root), w, s)
+
+
+# -- whole jobs ------------------------------------------------------------------
+# Each writes its outputs to a fresh folder under the session's checkpoint folder.
+
+
+def ingest_job(spark: SparkSession, root: str) -> DataFrame:
+    checkpoint_root(spark)
+    return J.ingest(raw_tables(spark, root), scratch_path(spark, "ingest"))
+
+
+def eda_job(spark: SparkSession, root: str) -> DataFrame:
+    return J.eda(grid(spark, root), read_table(spark, root, "recordings"), scratch_path(spark, "eda"))
+
+
+def export_tables(spark: SparkSession, root: str) -> DataFrame:
+    return J.export(_matrix(spark, root), grid(spark, root), scratch_path(spark, "export"))
+
+
+def build_feature_matrix(spark: SparkSession, root: str) -> DataFrame:
+    return J.build_feature_matrix(grid(spark, root), read_table(spark, root, "recordings"), scratch_path(spark, "features"))
+
+
+def subject_holdout_features(spark: SparkSession, root: str) -> DataFrame:
+    return J.subject_holdout_features(grid(spark, root), read_table(spark, root, "recordings"), scratch_path(spark, "holdout-features"))
+
+
+def block_split_features(spark: SparkSession, root: str) -> DataFrame:
+    return J.block_split_features(grid(spark, root), read_table(spark, root, "recordings"), scratch_path(spark, "block-features"))
+
+
+def within_subject_block_features(spark: SparkSession, root: str) -> DataFrame:
+    return J.within_subject_block_features(grid(spark, root), read_table(spark, root, "recordings"), scratch_path(spark, "within-features"))
+
+
+def materialize_features(spark: SparkSession, root: str) -> DataFrame:
+    store = os.path.join(checkpoint_root(spark), "feature-store")
+    return J.materialize_features(raw_tables(spark, root), store)
+
+
+def classical_evaluation_job(spark: SparkSession, root: str) -> DataFrame:
+    checkpoint_root(spark)
+    return J.classical_evaluation(_matrix(spark, root), scratch_path(spark, "evaluation"))
