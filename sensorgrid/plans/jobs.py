@@ -309,3 +309,16 @@ def classical_evaluation(matrix: DataFrame, out_dir: str, holdout: str = SP.HOLD
     stored = write(all_preds.select("model", "split", "recording_id", "window_id", "label", "predicted", "probability"),
                    os.path.join(out_dir, "predictions"))
     return M.classification_report(stored)
+
+
+# DuckDB SQL stating the same results over the stored tables, used as test oracles.
+
+INGEST_JOB_SQL = f"""
+WITH grid AS ({G.SYNCHRONISE_SENSORS_SQL}), meta AS ({S.RECORDING_METADATA_SQL})
+SELECT g.recording_id, g.sensor, g.channel, g.idx, g.value, m.subject, m.label
+FROM grid g JOIN meta m USING (recording_id) WHERE m.label IS NOT NULL
+"""
+
+EDA_JOB_SQL = P.SENSOR_SUMMARY_SQL
+
+EXPORT_TABLES_SQL = "SELECT * FROM feature_matrix"
