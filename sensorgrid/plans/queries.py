@@ -18,6 +18,7 @@ from sensorgrid.operators import features as FE
 from sensorgrid.operators import windows as W
 from sensorgrid.operators.windows import WindowConfig
 from sensorgrid.operators import grid as G
+from sensorgrid.operators import impute as IM
 from sensorgrid.operators import matrix as X
 from sensorgrid.operators import metrics as M
 from sensorgrid.operators import models as MD
@@ -462,3 +463,8 @@ def materialize_features(spark: SparkSession, root: str) -> DataFrame:
 def classical_evaluation_job(spark: SparkSession, root: str) -> DataFrame:
     checkpoint_root(spark)
     return J.classical_evaluation(_matrix(spark, root), scratch_path(spark, "evaluation"))
+
+
+def knn_impute(spark: SparkSession, root: str) -> DataFrame:
+    t = raw_tables(spark, root)
+    return IM.knn_impute(grid(spark, root), G.catalog_channels(t["sensor_catalog"]))
