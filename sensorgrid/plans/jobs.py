@@ -17,7 +17,7 @@ import os
 from dataclasses import asdict, dataclass, field
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sensorgrid.functions.features import DEFAULT_BANDS
@@ -311,6 +311,136 @@ def classical_evaluation(matrix: DataFrame, out_dir: str, holdout: str = SP.HOLD
     return M.classification_report(stored)
 
 
+# -- comparison of split kinds, class subsets and models ---------------------------
+
+SPLIT_KINDS = ["subject", "stratified"]
+CLASS_SUBSETS = [["HARD", "SILENCE", "SOFT"], ["HARD", "SOFT"], ["HARD", "SILENCE"], ["SILENCE", "SOFT"]]
+COMPARE_SCHEMA = "split_kind string, classes string, model string, n_train bigint, n_test bigint, accuracy double, f1_weighted double"
+
+
+def comparison_grid(matrix: DataFrame, holdout: str = SP.HOLDOUT_SUBJECT, models: list[str] = EVAL_MODELS,
+                    subsets: list[list[str]] = CLASS_SUBSETS, seed: int = X.SEED) -> DataFrame:
+    """Score every split kind × class subset × model, then pivot the models side by side.
+
+    Split kinds: ``subject`` (the hold-out participant is test) and
+    ``stratified`` (seeded 20 % per class).  A configuration whose training
+    rows hold fewer than two classes, or whose test side is empty, has null
+    scores.  Returns one row per (split kind, class subset) with each model's
+    accuracy and weighted F1, the F1 difference (second model minus first),
+    the better model, and ``best`` on the configuration with the top F1.
+    The 16 fits run as concurrent Spark jobs.
+    """
+    spark = matrix.sparkSession
+    cols = X.feature_columns(matrix)
+    rows = MD.usable_rows(matrix, cols)
+    strat = X.split_stratified(rows, seed=seed).select("recording_id", "window_id", F.col("split").alias("strat_split"))
+    base = rows.join(strat, ["recording_id", "window_id"]).persist()
+
+    def task(kind: str, subset: list[str], model: str):
+        def run():
+            sub = X.class_subset(base, subset)
+            if kind == "subject":
+                train, test = sub.where(F.col("subject") != F.lit(holdout)), sub.where(F.col("subject") == F.lit(holdout))
+            else:
+                train, test = sub.where(F.col("strat_split") == "train"), sub.where(F.col("strat_split") == "test")
+            n_train, n_test = train.count(), test.count()
+            acc = f1 = None
+            if n_test > 0 and train.select("label").distinct().count() >= 2:
+                if model == "random_forest":
+                    preds = MD.random_forest(train, test, cols)[0]
+                else:
+                    preds = MD.boosted_trees(train, test, cols)
+                acc, f1 = MD.score(preds)
+            return (kind, ",".join(subset), model, n_train, n_test, acc, f1)
+        return run
+
+    tasks = [task(k, sub, m) for k in SPLIT_KINDS for sub in subsets for m in models]
+    long = spark.createDataFrame(MD.run_parallel(tasks), COMPARE_SCHEMA)
+    base.unpersist()
+    wide = long.groupBy("split_kind", "classes").pivot("model", models).agg(
+        F.first("accuracy").alias("accuracy"), F.first("f1_weighted").alias("f1")
+    )
+    first, second = models[0], models[-1]
+    top = F.greatest(*[F.col(f"{m}_f1") for m in models])
+    better = F.when(F.col(f"{second}_f1") > F.col(f"{first}_f1"), F.lit(second)).when(F.col(f"{first}_f1").isNotNull(), F.lit(first))
+    order = Window.orderBy(F.desc_nulls_last("top_f1"), "split_kind", "classes")
+    out = wide.withColumn("f1_difference", F.col(f"{second}_f1") - F.col(f"{first}_f1")).withColumn("best_model", better)
+    out = out.withColumn("top_f1", top).withColumn("best", (F.row_number().over(order) == 1) & F.col("top_f1").isNotNull())
+    return out.drop("top_f1")
+
+
+# -- search over preprocessing settings -----------------------------------------------
+
+PREPROCESSING_SPACE = {
+    "filter_length": [11, 17, 21],
+    "filter_order": [1, 2, 3],
+    "window_s": [2.315, 3.0, 4.0],
+    "variance_threshold": [0.001, 0.01],
+    "correlation_threshold": [0.9, 0.95],
+}
+
+
+def preprocessing_candidates(n: int, seed: int = MD.SEED) -> list[dict]:
+    """Seeded draws of cleaning, window and selection settings, identical on every run."""
+    import random
+
+    rng = random.Random(seed)
+    return [{k: rng.choice(v) for k, v in PREPROCESSING_SPACE.items()} for _ in range(n)]
+
+
+def candidate_config(params: dict) -> FeatureConfig:
+    return FeatureConfig(
+        filter_length=params["filter_length"], filter_order=params["filter_order"],
+        windows=WindowConfig(size_s=params["window_s"]),
+        variance_threshold=params["variance_threshold"], correlation_threshold=params["correlation_threshold"],
+    )
+
+
+def wide_matrix(long: DataFrame, features: list[str]) -> DataFrame:
+    """Long ``feature, value`` rows pivoted to one row per window (explicit feature names)."""
+    return long.groupBy("recording_id", "window_id", "subject", "label").pivot("feature", features).agg(F.first("value"))
+
+
+def tune_preprocessing(grid: DataFrame, recordings: DataFrame, out_dir: str, trials: int = 4, seed: int = MD.SEED,
+                       store: MD.TrialStore | None = None) -> DataFrame:
+    """Score each settings candidate by participant-grouped cross-validated weighted F1 of a forest.
+
+    Every candidate rebuilds smoothing, windows, features and selection from
+    the stored grid; finished candidates are kept in ``store`` and reused.
+    """
+    spark = grid.sparkSession
+    done = store.load() if store else {}
+    results = []
+    for t, params in enumerate(preprocessing_candidates(trials, seed)):
+        text = json.dumps(params, sort_keys=True)
+        if t in done and done[t][1] == text:
+            results.append(done[t])
+            continue
+        cfg = candidate_config(params)
+        long = build_feature_matrix(grid, recordings, os.path.join(out_dir, f"candidate={t}"), cfg)
+        features = sorted(r["feature"] for r in long.select("feature").distinct().collect())
+        wide = wide_matrix(long, features).persist()
+        # Keep the features present in the most windows (a sensor some recordings lack is left
+        # out) and the windows where all of them are finite.
+        report = X.validate_features(wide, features).withColumn("bad", F.col("n_null") + F.col("n_nan") + F.col("n_inf"))
+        fewest = report.agg(F.min("bad")).first()[0]
+        usable = [r["feature"] for r in report.where(F.col("bad") == F.lit(fewest)).collect()] if fewest is not None else []
+        usable = [f for f in features if f in set(usable)]
+        rows = MD.usable_rows(wide, usable) if usable else wide.limit(0)
+        mean_f1 = None
+        if usable and rows.select("subject").distinct().count() >= 2:
+            cv = MD.grouped_cv(rows, X.assign_folds(rows), None, usable, ["random_forest"])
+            mean = cv.where(F.col("kind") == "mean").first()
+            mean_f1 = float(mean["f1_weighted"]) if mean else None
+        res = (t, text, mean_f1)
+        wide.unpersist()
+        if store:
+            store.save(res)
+        results.append(res)
+    best = max((r for r in results if r[2] is not None), key=lambda r: (r[2], -r[0]), default=(None,))[0]
+    return spark.createDataFrame([(t, p, f, t == best) for t, p, f in results], "trial_number int, params string, mean_f1 double, best boolean")
+
+
 # DuckDB SQL stating the same results over the stored tables, used as test oracles.
 
 INGEST_JOB_SQL = f"""

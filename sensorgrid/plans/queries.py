@@ -24,6 +24,8 @@ from sensorgrid.operators import metrics as M
 from sensorgrid.operators import models as MD
 from sensorgrid.operators import trials as TR
 from sensorgrid.operators import profile as P
+from sensorgrid.operators import selection as SEL
+from sensorgrid.operators import sequences as SQ
 from sensorgrid.operators import splits as SP
 from sensorgrid.plans import jobs as J
 from sensorgrid.sources import files as S
@@ -468,3 +470,48 @@ def classical_evaluation_job(spark: SparkSession, root: str) -> DataFrame:
 def knn_impute(spark: SparkSession, root: str) -> DataFrame:
     t = raw_tables(spark, root)
     return IM.knn_impute(grid(spark, root), G.catalog_channels(t["sensor_catalog"]))
+
+
+# -- label-aware selection -----------------------------------------------------
+
+
+def select_mutual_info(spark: SparkSession, root: str) -> DataFrame:
+    m = _matrix(spark, root)
+    return SEL.mutual_information(m, X.feature_columns(m), keep=20)
+
+
+def select_boruta(spark: SparkSession, root: str) -> DataFrame:
+    return SEL.select_boruta(_matrix(spark, root))[0]
+
+
+def boruta_report(spark: SparkSession, root: str) -> DataFrame:
+    return SEL.select_boruta(_matrix(spark, root))[1]
+
+
+# -- comparisons, sequences and preprocessing search -----------------------------
+
+
+def comparison_grid(spark: SparkSession, root: str) -> DataFrame:
+    return J.comparison_grid(_matrix(spark, root))
+
+
+def score_sequences(spark: SparkSession, root: str) -> DataFrame:
+    """Score the sequences of every recording with a convolutional scorer fitted on training folds."""
+    m = _with_folds(spark, root)
+    cols = X.feature_columns(_matrix(spark, root))
+    model = SQ.centroid_scorer(m.where("fold != 0"), cols)
+    scored = SQ.score_sequences(X.build_sequences(_matrix(spark, root)), model)
+    folds = m.groupBy("recording_id").agg(F.min("fold").alias("fold"))
+    split = F.when(F.col("fold") == 0, F.lit("test")).otherwise(F.lit("train"))
+    return scored.join(folds, "recording_id").select("recording_id", "seq_id", split.alias("split"), "label", "predicted", "probability")
+
+
+PREPROCESSING_TRIALS = 4
+
+
+def tune_preprocessing(spark: SparkSession, root: str) -> DataFrame:
+    g = grid(spark, root)
+    recs = read_table(spark, root, "recordings")
+    study = f"tune_preprocessing-{TUNING_SEED}-{PREPROCESSING_TRIALS}-{X.content_fingerprint(g)}"
+    store = MD.TrialStore(spark, os.path.join(checkpoint_root(spark), "trial-stores", study))
+    return J.tune_preprocessing(g, recs, scratch_path(spark, "preprocessing-search"), PREPROCESSING_TRIALS, TUNING_SEED, store)
