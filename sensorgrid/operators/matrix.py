@@ -222,7 +222,8 @@ def apply_feature_mask(matrix: DataFrame, mask: list[str], keys: list[str] = KEY
 def global_positions(frame: DataFrame, keys: list[str], order: list[str], partitions: int | None = None) -> DataFrame:
     """Add ``pos``: 0-based position of each row within its ``keys`` group in ``order``.
 
-    One range shuffle sorts the rows; per-partition counts give each
+    One range shuffle sorts the rows (stored once, so partition and row ids are
+    the same for the counts and the positions); per-partition counts give each
     partition's offset, so no group has to fit in one task.
     """
     n_parts = partitions or int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -231,6 +232,7 @@ def global_positions(frame: DataFrame, keys: list[str], order: list[str], partit
         .sortWithinPartitions(*keys, *order)
         .withColumn("_pid", F.spark_partition_id())
         .withColumn("_id", F.monotonically_increasing_id())
+        .checkpoint()
     )
     parts = ranked.groupBy("_pid", *keys).agg(F.count("*").alias("_cnt"), F.min("_id").alias("_first"))
     before = Window.partitionBy(*keys).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1) if keys else Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)

@@ -26,11 +26,14 @@ def exact_quantiles(values: DataFrame, keys: list[str], probs: list[float], part
     """
     n_parts = partitions or int(values.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     v = values.select(*keys, "value").where(F.col("value").isNotNull())
+    # Stored once: partition ids and row ids must be identical for the counts and the ranks
+    # (both read it), and the range sort then runs only once.
     ranked = (
         v.repartitionByRange(n_parts, *keys, "value")
         .sortWithinPartitions(*keys, "value")
         .withColumn("_pid", F.spark_partition_id())
         .withColumn("_id", F.monotonically_increasing_id())
+        .checkpoint()
     )
     parts = ranked.groupBy("_pid", *keys).agg(F.count("*").alias("_cnt"), F.min("_id").alias("_first"))
     before = Window.partitionBy(*keys).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
