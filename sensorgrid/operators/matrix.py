@@ -4,9 +4,9 @@ Key columns are ``recording_id, window_id, subject, label``; every other
 numeric column is a feature, in matrix column order.
 
 Pairwise statistics over all feature pairs are computed as partial Gram
-matrices per Arrow batch (``mapInPandas``) and summed by a Spark aggregation,
-so the cost grows with features² per batch, never with features² × rows
-shuffled.  Row positions (for consecutive folds and sequences) come from one
+matrices per Arrow batch (``mapInPandas``), emitted as one array row per
+feature and summed element-wise by a Spark aggregation, so the cost grows
+with features² per task, never with features² × rows shuffled.  Row positions (for consecutive folds and sequences) come from one
 range-partitioned sort with per-partition offsets, never a single-task window.
 """
 
@@ -76,16 +76,18 @@ def require_valid(report: DataFrame) -> None:
 
 # -- pairwise correlation --------------------------------------------------------
 
-_PAIR_SCHEMA = T.StructType(
-    [T.StructField(n, t) for n, t in [("a", T.IntegerType()), ("b", T.IntegerType()), ("n", T.DoubleType()), ("sa", T.DoubleType()), ("sb", T.DoubleType()), ("saa", T.DoubleType()), ("sbb", T.DoubleType()), ("sab", T.DoubleType())]]
-)
+_SUM_NAMES = ["n", "sa", "saa", "sab"]
+_ROW_SCHEMA = T.StructType([T.StructField("a", T.IntegerType())] + [T.StructField(c, T.ArrayType(T.DoubleType())) for c in _SUM_NAMES])
 
 
 def pairwise_sums(matrix: DataFrame, cols: list[str]) -> DataFrame:
     """For every ordered feature pair, sums over rows where both are finite.
 
     Values are centred on each column's mean first (one cheap aggregate), so
-    the single-pass sums stay well conditioned.  Output has one row per pair.
+    the single-pass sums stay well conditioned.  Each Arrow batch task emits
+    one row per feature ``a`` holding length-``k`` arrays over ``b``, and rows
+    are summed element-wise per ``a``; the shuffle is ``k`` rows per task, not
+    ``k²``.  Output has one row per pair.
     """
     means = matrix.agg(*[F.avg(finite(F.col(c))).alias(c) for c in cols]).first()
     ref = np.array([0.0 if means[c] is None else float(means[c]) for c in cols])
@@ -102,14 +104,18 @@ def pairwise_sums(matrix: DataFrame, cols: list[str]) -> DataFrame:
             sa += xc.T @ mf
             saa += (xc * xc).T @ mf
             sab += xc.T @ xc
-        a, b = np.meshgrid(np.arange(k), np.arange(k), indexing="ij")
-        yield pd.DataFrame({
-            "a": a.ravel().astype("int32"), "b": b.ravel().astype("int32"), "n": n.ravel(),
-            "sa": sa.ravel(), "sb": sa.T.ravel(), "saa": saa.ravel(), "sbb": saa.T.ravel(), "sab": sab.ravel(),
-        })
-
-    parts = matrix.select(*cols).mapInPandas(partial, _PAIR_SCHEMA)
-    return parts.groupBy("a", "b").agg(*[F.sum(c).alias(c) for c in ["n", "sa", "sb", "saa", "sbb", "sab"]])
+        yield pd.DataFrame({"a": np.arange(k, dtype="int32"), "n": list(n), "sa": list(sa), "saa": list(saa), "sab": list(sab)})
+
+    parts = matrix.select(*cols).mapInPandas(partial, _ROW_SCHEMA)
+    zero = F.array_repeat(F.lit(0.0), k)
+    summed = parts.groupBy("a").agg(
+        *[F.aggregate(F.collect_list(c), zero, lambda acc, v: F.zip_with(acc, v, lambda p, q: p + q)).alias(c) for c in _SUM_NAMES]
+    )
+    cells = summed.select("a", F.posexplode(F.arrays_zip(*_SUM_NAMES)).alias("b", "s")).select(
+        "a", F.col("b").cast("int").alias("b"), *[F.col(f"s.{c}").alias(c) for c in _SUM_NAMES]
+    )
+    swapped = cells.select(F.col("b").alias("a"), F.col("a").alias("b"), F.col("sa").alias("sb"), F.col("saa").alias("sbb"))
+    return cells.join(swapped, ["a", "b"]).select("a", "b", "n", "sa", "sb", "saa", "sbb", "sab")
 
 
 FLAT_RELATIVE = 1e-12  # a column whose spread is this small relative to its scale counts as constant
