@@ -1,8 +1,8 @@
 """The 100 ms grid and its window features, kept current from streams of reading rows.
 
 Reading rows arrive in ``received_at`` order; a row may belong to a bucket
-whose neighbours arrived days earlier.  Each reading table is one Structured
-Streaming query:
+whose neighbours arrived days earlier.  The reading tables are unioned into one
+Structured Streaming query:
 
 * exact repeated rows are dropped with ``dropDuplicatesWithinWatermark`` on a
   ``received_at`` watermark (repeats share their arrival time, so the
@@ -48,28 +48,43 @@ def _partial_sums(rows: DataFrame, value_cols: list[str], step_us: int) -> DataF
     return keyed.groupBy("file_id", "idx").agg(*aggs)
 
 
-def run_bucket_stream(stream: DataFrame, table: str, value_cols: list[str], state_dir: str,
-                      refresh: Callable[[DataFrame], None] | None = None, step_us: int = G.STEP_US,
-                      available_now: bool = True) -> None:
-    """Run one reading stream into per-batch bucket partials under ``state_dir``.
+def _arrivals(stream: DataFrame, table: str, value_cols: list[str]) -> DataFrame:
+    """One reading stream in the common arrival shape: table name and values as an array."""
+    vals = F.array(*[F.col(c).cast("double") for c in value_cols])
+    return stream.select("file_id", "time", "seconds_elapsed", "received_at", F.lit(table).alias("table"), vals.alias("vals"))
 
-    With ``available_now`` the query processes everything that has arrived and
-    stops; otherwise it keeps running and is returned to the caller's control.
+
+def run_reading_stream(streams: dict[str, DataFrame], state_dir: str, refresh: Callable[[DataFrame], None] | None = None,
+                       step_us: int = G.STEP_US, available_now: bool = True):
+    """Run all reading streams as one query into per-batch bucket partials under ``state_dir``.
+
+    The tables are unioned in one arrival shape, so a micro-batch covers every
+    table and ``refresh`` runs once per batch.  With ``available_now`` the
+    query processes everything that has arrived and stops; otherwise the
+    running query is returned.
     """
-    out = os.path.join(state_dir, "partials", table)
-    deduped = stream.withWatermark("received_at", LATENESS).dropDuplicatesWithinWatermark()
+    tables = [t for t in READING_LAYOUTS if t in streams]
+    arrivals = None
+    for t in tables:
+        part = _arrivals(streams[t], t, READING_LAYOUTS[t])
+        arrivals = part if arrivals is None else arrivals.unionByName(part)
+    deduped = arrivals.withWatermark("received_at", LATENESS).dropDuplicatesWithinWatermark()
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        partial = _partial_sums(batch, value_cols, step_us).withColumn("batch_id", F.lit(batch_id))
-        (partial.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_id").parquet(out))
+        for t in tables:
+            cols = READING_LAYOUTS[t]
+            rows = batch.where(F.col("table") == t).select("file_id", "seconds_elapsed", *[F.col("vals")[i].alias(c) for i, c in enumerate(cols)])
+            partial = _partial_sums(rows, cols, step_us).withColumn("batch_id", F.lit(batch_id))
+            (partial.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy("batch_id").parquet(os.path.join(state_dir, "partials", t)))
         if refresh is not None:
             refresh(batch.select("file_id").distinct())
 
-    writer = deduped.writeStream.foreachBatch(write_batch).option("checkpointLocation", os.path.join(state_dir, "checkpoints", table))
-    query = writer.trigger(availableNow=True).start() if available_now else writer.start()
-    if available_now:
-        query.awaitTermination()
+    writer = deduped.writeStream.foreachBatch(write_batch).option("checkpointLocation", os.path.join(state_dir, "checkpoints", "readings"))
+    if not available_now:
+        return writer.start()
+    writer.trigger(availableNow=True).start().awaitTermination()
+    return None
 
 
 def streamed_bucket_means(spark: SparkSession, state_dir: str, chosen: DataFrame, step_us: int = G.STEP_US) -> DataFrame:
@@ -100,9 +115,7 @@ def stream_grid(spark: SparkSession, streams: dict[str, DataFrame], static: dict
     ``streams`` maps each reading table name to a streaming DataFrame of its
     rows; ``static`` holds the file listing, sensor catalog and recordings.
     """
-    for table, cols in READING_LAYOUTS.items():
-        if table in streams:
-            run_bucket_stream(streams[table], table, cols, state_dir, refresh)
+    run_reading_stream(streams, state_dir, refresh)
     chosen = choose_sensor_files(static["sensor_files"], static["sensor_catalog"], static["recordings"])
     resampled = streamed_bucket_means(spark, state_dir, chosen).checkpoint()
     return G.synchronise(resampled)
@@ -140,9 +153,7 @@ def stream_window_features(spark: SparkSession, streams: dict[str, DataFrame], s
         (feats.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("recording_id").parquet(features_dir))
 
-    for table, cols in READING_LAYOUTS.items():
-        if table in streams:
-            run_bucket_stream(streams[table], table, cols, state_dir, refresh)
+    run_reading_stream(streams, state_dir, refresh)
     try:
         return spark.read.parquet(features_dir).select(*TIME_COLUMNS)
     except AnalysisException:  # nothing has arrived yet
