@@ -389,6 +389,21 @@ FROM names x JOIN names y ON x.feature <> y.feature
 LEFT JOIN pairs p ON p.feature_a = x.feature AND p.feature_b = y.feature
 """
 
+SELECT_CORRELATION_SQL = f"""
+WITH corr AS ({CORRELATION_MATRIX_SQL}),
+cols AS (SELECT column_name AS feature, ordinal_position AS pos FROM information_schema.columns
+         WHERE table_name = 'feature_matrix' AND column_name NOT IN ('recording_id', 'window_id', 'subject', 'label')),
+long AS (SELECT feature, v FROM feature_matrix
+         UNPIVOT (v FOR feature IN (COLUMNS(* EXCLUDE (recording_id, window_id, subject, label))))),
+var AS (SELECT feature, var_samp(v) FILTER (WHERE NOT isnan(v) AND NOT isinf(v)) AS var FROM long GROUP BY feature),
+hits AS (SELECT c.feature_a, c.feature_b FROM corr c
+         JOIN cols ca ON ca.feature = c.feature_a JOIN cols cb ON cb.feature = c.feature_b
+         WHERE ca.pos < cb.pos AND abs(c.r) >= 0.95),
+dropped AS (SELECT CASE WHEN vb.var < va.var THEN h.feature_b ELSE h.feature_a END AS feature
+            FROM hits h JOIN var va ON va.feature = h.feature_a JOIN var vb ON vb.feature = h.feature_b)
+SELECT feature, feature NOT IN (SELECT feature FROM dropped) AS kept FROM cols
+"""
+
 APPLY_FEATURE_MASK_SQL = """
 SELECT recording_id, window_id, subject, label, Accelerometer_x__std, WatchAccelerometer_x__dominant_frequency, HeartRate_bpm__mean
 FROM feature_matrix
