@@ -24,7 +24,6 @@ from pyspark.util import inheritable_thread_target
 from pyspark.sql import functions as F
 
 from sensorgrid.operators import matrix as X
-from sensorgrid.operators.metrics import classification_metrics
 
 SEED = 42
 PARALLELISM = 8  # fits submitted to the cluster at once during cross-validation and search
@@ -159,10 +158,29 @@ def top_features(imp: DataFrame, k: int = 10) -> DataFrame:
     return imp.withColumn("rank", rank.cast("int")).where(F.col("rank") <= k)
 
 
-def score(predictions: DataFrame) -> tuple[float, float]:
-    """Accuracy and weighted F1 of one set of predictions."""
-    m = classification_metrics(predictions.withColumn("model", F.lit("m")).withColumn("split", F.lit("s"))).first()
-    return float(m["accuracy"]), float(m["f1_weighted"])
+def score(predictions: DataFrame) -> tuple[float | None, float | None]:
+    """Accuracy and weighted F1 of one set of predictions, from its confusion counts.
+
+    One small aggregation gives the (true, predicted) cell counts — at most
+    classes² rows — and the two scores follow from them on the driver, as in
+    ``classification_metrics`` (F1 weighted by true-class support).
+    """
+    cells = {(r["label"], r["predicted"]): r["n"] for r in predictions.groupBy("label", "predicted").agg(F.count(F.lit(1)).alias("n")).collect()}
+    total = sum(cells.values())
+    if total == 0:
+        return None, None
+    classes = {t for t, _ in cells} | {p for _, p in cells}
+    support = {c: sum(n for (t, _), n in cells.items() if t == c) for c in classes}
+    predicted = {c: sum(n for (_, p), n in cells.items() if p == c) for c in classes}
+    weighted = 0.0
+    for c in classes:
+        tp = cells.get((c, c), 0)
+        precision = tp / predicted[c] if predicted[c] else 0.0
+        recall = tp / support[c] if support[c] else 0.0
+        f1 = 2 * precision * recall / (precision + recall) if precision + recall else 0.0
+        weighted += support[c] * f1
+    accuracy = sum(cells.get((c, c), 0) for c in classes) / total
+    return accuracy, weighted / total
 
 
 def _fit_on_vectors(name: str, train_vec: DataFrame, test_vec: DataFrame, codes: DataFrame) -> DataFrame:
