@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorgrid.llm import chat, exact_dedup, mixing, quality_rules, secrets, sharding, text
+from sensorgrid.llm import chat, exact_dedup, mixing, quality_rules, secrets, sharding, simhash, text
 from sensorgrid.session import scratch_path
 from sensorgrid.sources.tables import read_table
 
@@ -119,3 +119,16 @@ def secret_spans(spark: SparkSession, root: str) -> DataFrame:
         F.sha2(named("assign", "access", "hex"), 256).alias("base_sha256"),
         named("assign", "access", "hex", "random").alias("spans"),
     )
+
+
+def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's fingerprint and near-duplicate group."""
+    return near_duplicate_report(read_table(spark, root, "documents"))
+
+
+def near_duplicate_report(documents: DataFrame) -> DataFrame:
+    spark = documents.sparkSession
+    path = scratch_path(spark, "fingerprints")
+    simhash.text_fingerprints(documents).write.parquet(path)
+    groups = simhash.near_duplicate_groups(spark.read.parquet(path))
+    return groups.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
