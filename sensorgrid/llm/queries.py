@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorgrid.llm import chat, exact_dedup, mixing, quality_rules, secrets, sharding, simhash, text
+from sensorgrid.llm import chat, exact_dedup, mixing, packing, quality_rules, secrets, sharding, simhash, text, warc
 from sensorgrid.session import scratch_path
 from sensorgrid.sources.tables import read_table
 
@@ -132,3 +132,25 @@ def near_duplicate_report(documents: DataFrame) -> DataFrame:
     simhash.text_fingerprints(documents).write.parquet(path)
     groups = simhash.near_duplicate_groups(spark.read.parquet(path))
     return groups.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
+    """Where every piece of every document lies in the training sequences."""
+    return packing_report(read_table(spark, root, "documents"))
+
+
+def packing_report(documents: DataFrame) -> DataFrame:
+    spark = documents.sparkSession
+    path = scratch_path(spark, "token-pieces")
+    pieces = packing.token_pieces(documents).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+    pieces.write.parquet(path)
+    pieces = spark.read.parquet(path)
+    return packing.pack(pieces, pieces.count())
+
+
+def archived_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Every page's record, read back from web archives through their index."""
+    path = scratch_path(spark, "web-archive")
+    warc.write_archives(read_table(spark, root, "pages"), path + "/archives").write.parquet(path + "/files")
+    warc.index_archives(spark.read.parquet(path + "/files")).write.parquet(path + "/index")
+    return warc.read_records(spark.read.parquet(path + "/index")).drop("url", "payload")
