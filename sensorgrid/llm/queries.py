@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorgrid.llm import chat, exact_dedup, mixing, packing, quality_rules, secrets, sharding, simhash, text, warc
+from sensorgrid.llm import chat, exact_dedup, mixing, packing, perplexity, quality_rules, secrets, sharding, simhash, text, warc
 from sensorgrid.session import scratch_path
 from sensorgrid.sources.tables import read_table
 
@@ -154,3 +154,10 @@ def archived_pages(spark: SparkSession, root: str) -> DataFrame:
     warc.write_archives(read_table(spark, root, "pages"), path + "/archives").write.parquet(path + "/files")
     warc.index_archives(spark.read.parquet(path + "/files")).write.parquet(path + "/index")
     return warc.read_records(spark.read.parquet(path + "/index")).drop("url", "payload")
+
+
+def perplexity_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's perplexity under a model of the documents labelled as good."""
+    documents = perplexity.numbered_blocks(read_table(spark, root, "documents"))
+    good = read_table(spark, root, "labels").where("quality = 1 AND toxic = 0")
+    return perplexity.score_documents(documents, good)
