@@ -22,6 +22,11 @@ def keep_distinct(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     return only(docs, queries.exact_duplicate_report(docs).where("kept"))
 
 
+def keep_different(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """The first document of every group of near duplicates."""
+    return only(docs, queries.near_duplicate_report(docs).where("component_id = doc_id"))
+
+
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents repeated or left out so that the sources meet their target weights."""
     copies = queries.source_mix_report(docs).where("copies > 0").select("doc_id", "copies")
@@ -29,6 +34,11 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return repeated.select(docs.columns)
 
 
+def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Where every document's tokens lie in the training sequences."""
+    return queries.packing_report(docs)
+
+
 def only(docs: DataFrame, chosen: DataFrame) -> DataFrame:
     return docs.join(chosen.select("doc_id"), "doc_id", "left_semi").select(docs.columns)
 
@@ -36,7 +46,9 @@ def only(docs: DataFrame, chosen: DataFrame) -> DataFrame:
 STAGES = [
     ("quality_rules", keep_good),
     ("exact_dedup", keep_distinct),
+    ("near_dedup", keep_different),
     ("source_mix", mix),
+    ("packing", pack),
 ]
 
 
