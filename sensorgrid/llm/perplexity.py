@@ -136,11 +136,27 @@ def probabilities(grams: DataFrame, model: dict[int, tuple[DataFrame, DataFrame]
     return found.select("lang", "gram", p.alias("p"))
 
 
+def pack_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows of each block in one compressed piece, so that texts cross the network small."""
+    options = pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", 9))
+    for batch in batches:
+        table = pa.Table.from_batches([batch])
+        blocks, pieces = table["block"].unique(), []
+        for block in blocks:
+            sink = pa.BufferOutputStream()
+            part = table.filter(pa.compute.equal(table["block"], block)).drop_columns("block").combine_chunks()
+            with pa.ipc.new_stream(sink, part.schema, options=options) as writer:
+                writer.write_table(part)
+            pieces.append(sink.getvalue().to_pybytes())
+        yield pa.RecordBatch.from_pydict({"block": blocks, "rows": pa.array(pieces, pa.binary())})
+
+
 def score_blocks(documents: DataFrame, grams: DataFrame, order: int) -> DataFrame:
     """``doc_id, lang, trusted, characters, log_likelihood`` from the blocks' texts and ``block, lang, gram, p``."""
 
-    def score(texts: pa.Table, known: pa.Table) -> pa.Table:
-        texts, known = texts.drop_columns("block"), known.to_pandas()
+    def score(packed: pa.Table, known: pa.Table) -> pa.Table:
+        texts = pa.concat_tables([pa.ipc.open_stream(rows.as_buffer()).read_all() for rows in packed["rows"]])
+        known = known.to_pandas()
         tables = dict(tuple(known.groupby("lang")))
         parts = []
         for lang in texts["lang"].unique().to_pylist():
@@ -159,9 +175,10 @@ def score_blocks(documents: DataFrame, grams: DataFrame, order: int) -> DataFram
                 filled = lengths > 0
                 sums[filled] = so_far[(begin + lengths)[filled]] - so_far[begin[filled]]
             parts.append(part.drop_columns("text").append_column("characters", pa.array(lengths)).append_column("log_likelihood", pa.array(sums)))
-        return pa.concat_tables(parts) if parts else None
+        return pa.concat_tables(parts)
 
-    texts = documents.select("block", "doc_id", "lang", "trusted", "text").groupBy("block")
+    columns = documents.select("block", "doc_id", "lang", "trusted", "text")
+    texts = columns.mapInArrow(pack_texts, "block bigint, rows binary").groupBy("block")
     schema = "doc_id bigint, lang string, trusted int, characters bigint, log_likelihood double"
     return texts.cogroup(grams.groupBy("block")).applyInArrow(score, schema)
 
