@@ -29,9 +29,9 @@ def keep_different(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents repeated or left out so that the sources meet their target weights."""
-    copies = queries.source_mix_report(docs).where("copies > 0").select("doc_id", "copies")
-    repeated = docs.join(copies, "doc_id").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))))
-    return repeated.select(docs.columns)
+    copies = F.sequence(F.lit(1), F.col("copies").cast("int"))
+    repeated = queries.source_mix_report(docs).where("copies > 0").select("doc_id", F.explode(copies)).select("doc_id")
+    return docs.join(repeated, "doc_id").select(docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
