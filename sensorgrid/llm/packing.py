@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +25,8 @@ from pyspark.sql import functions as F
 SEQUENCE_TOKENS = 2048
 END_TOKEN = 0
 GROUP_PIECES = 50_000
+# The tokenizer's results are bulky, so they are taken over in portions.
+WORDS_AT_ONCE = 20_000
 VOCABULARY = "word_bpe_49k.json"
 
 
@@ -39,9 +42,14 @@ def encode_texts(texts: pa.Array, tokenizer) -> Iterator[np.ndarray]:
     """
     split = pc.ascii_split_whitespace(texts.cast(pa.large_string()).fill_null(""))
     words = split.flatten().dictionary_encode()
-    encoded = [e.ids for e in tokenizer.encode_batch_fast(words.dictionary.to_pylist(), add_special_tokens=False)]
-    lengths = np.fromiter(map(len, encoded), dtype=np.int64, count=len(encoded))
-    ids = np.fromiter((i for word in encoded for i in word), dtype="<u4", count=int(lengths.sum()))
+    lengths, ids = [], []
+    for begin in range(0, len(words.dictionary), WORDS_AT_ONCE):
+        part = words.dictionary.slice(begin, WORDS_AT_ONCE).to_pylist()
+        encoded = [e.ids for e in tokenizer.encode_batch_fast(part, add_special_tokens=False)]
+        lengths.append(np.fromiter(map(len, encoded), dtype=np.int64, count=len(encoded)))
+        ids.append(np.fromiter(chain.from_iterable(encoded), dtype="<u4"))
+    lengths = np.concatenate(lengths or [np.zeros(0, np.int64)])
+    ids = np.concatenate(ids or [np.zeros(0, "<u4")])
     first = np.cumsum(lengths) - lengths
     codes, offsets = words.indices.to_numpy(), split.offsets.to_numpy()
     for begin, end in zip(offsets[:-1], offsets[1:]):
