@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from sensorgrid.operators import matrix as X
 
 SEED = 42
+ROWS_PER_TASK = 20_000
 PARALLELISM = 8  # fits submitted to the cluster at once during cross-validation and search
 
 
@@ -58,8 +59,13 @@ def _assemble(frame: DataFrame, cols: list[str], codes: DataFrame, extra: tuple[
 
 
 def vectors(frame: DataFrame, cols: list[str], codes: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
-    """Feature vectors and class codes, assembled once and kept for repeated fits."""
-    return _assemble(frame, cols, codes, extra).persist(StorageLevel.MEMORY_AND_DISK)
+    """Feature vectors and class codes, assembled once and kept for repeated fits.
+
+    Every tree level is a job over all partitions, so small tables are kept in few of them.
+    """
+    assembled = _assemble(frame, cols, codes, extra)
+    tasks = -(-frame.count() // ROWS_PER_TASK) or 1
+    return assembled.coalesce(tasks).persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def _decode(scored: DataFrame, codes: DataFrame, prob) -> DataFrame:
@@ -86,7 +92,7 @@ def run_parallel(tasks: list, parallelism: int = PARALLELISM) -> list:
 
 def _forest(s: ForestSettings) -> RandomForestClassifier:
     return RandomForestClassifier(
-        featuresCol="features", labelCol="y", numTrees=s.trees, maxDepth=min(s.depth, 30), minInstancesPerNode=s.min_leaf,
+        featuresCol="features", labelCol="y", numTrees=s.trees, maxDepth=s.depth, minInstancesPerNode=s.min_leaf,
         featureSubsetStrategy=s.subset, seed=s.seed,
     )
 

@@ -378,7 +378,7 @@ def grouped_cv(spark: SparkSession, root: str) -> DataFrame:
     rows = MD.usable_rows(m, cols)
     train = rows.where(F.col("subject") != HOLDOUT_SUBJECT)
     holdout = rows.where(F.col("subject") == HOLDOUT_SUBJECT)
-    folds = X.assign_folds(train)
+    folds = X.assign_folds(m.where(F.col("subject") != HOLDOUT_SUBJECT))
     return MD.grouped_cv(train, folds, holdout, cols, ["random_forest", "boosted_trees"])
 
 

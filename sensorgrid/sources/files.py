@@ -122,8 +122,10 @@ def reading_rows(readings: DataFrame, chosen: DataFrame, value_cols: list[str])
     Exact repeated rows count once.  Adds ``recording_id``, ``sensor`` and
     ``t_us`` (elapsed microseconds, rounded half away from zero).
     """
-    rows = readings.where(F.col("seconds_elapsed").isNotNull()).dropDuplicates()
-    return rows.join(chosen.select("file_id", "recording_id", "sensor"), "file_id").select(
+    rows = readings.where(F.col("seconds_elapsed").isNotNull())
+    # Rows of other files go before the shuffle that finds repeated rows.
+    rows = rows.join(chosen.select("file_id", "recording_id", "sensor"), "file_id").dropDuplicates(readings.columns)
+    return rows.select(
         "recording_id",
         "sensor",
         "file_id",

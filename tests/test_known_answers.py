@@ -31,6 +31,10 @@ def test_time_and_statistical_features_of_a_known_window(spark):
         assert f[k] == pytest.approx(v, abs=1e-6), k
 
 
+def test_slope_of_a_long_window(spark):
+    assert _features(spark, [0.5 * i for i in range(3000)])["slope"] == pytest.approx(0.5)
+
+
 def test_constant_window(spark):
     f = _features(spark, [2.0] * 8)
     assert f["std"] == 0 and f["skewness"] == 0 and f["kurtosis"] == -3
@@ -146,6 +150,7 @@ def test_results_do_not_depend_on_chunk_size(spark):
         (clean.interpolate_linear, {"max_gap": 14}),
         (clean.forward_fill, {"max_gap": 14}),
         (clean.moving_average, {"k": 5}),
+        (clean.moving_average, {"k": 4}),
         (clean.savitzky_golay, {"length": 11, "order": 3}),
     ):
         whole = _values(fn(g, chunk_steps=1 << 16, **kw))
