@@ -5,10 +5,11 @@ the trusted documents of each language.  Documents that it finds much more
 surprising than it finds trusted ones are unlike good text.
 
 Neither the model nor the counts ever sit on one machine.  Documents are
-handled in blocks; every block asks for the distinct n-grams of its texts,
-joins give their probabilities, and these go back to the block, where the texts
-are scored.  The n-grams of all documents take part, and all trusted documents
-are counted.
+handled in blocks of one language; every block asks once for each n-gram of its
+texts, joins give their probabilities, and these go back to the block, where
+the texts are scored.  The texts are written once, compressed and bucketed by
+block, and never shuffled.  The n-grams of all documents take part, and all
+trusted documents are counted.
 """
 
 from __future__ import annotations
@@ -17,29 +18,33 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sensorgrid.session import scratch_path
 
 ORDER = 4
-BLOCK_ROWS = 4096
+BLOCK_ROWS = 16_384
+# Texts are cut into n-grams in slices of so many, which bounds a task's memory.
+SLICE_ROWS = 1024
 # Probability of a character the model has never seen, as one of so many.
 ALPHABET = 10_000
 # A language's documents pass up to this quantile of its trusted documents' perplexity, times the margin.
 PASSING_QUANTILE, MARGIN = 0.99, 2.0
 
 
-def characters(texts: list[str | None], order: int) -> tuple[np.ndarray, np.ndarray]:
-    """Code points of all texts, each after ``order - 1`` line breaks, and the number of characters per text.
+def tidy(texts: list[str | None]) -> list[str]:
+    """Texts in lower case with white space reduced to single blanks."""
+    return [" ".join((text or "").replace("\0", " ").lower().split()) for text in texts]
 
-    Texts are lower-cased and their white space is reduced to single blanks.
-    """
-    clean = [" ".join((text or "").replace("\0", " ").lower().split()) for text in texts]
+
+def characters(texts: list[str], order: int) -> tuple[np.ndarray, np.ndarray]:
+    """Code points of all tidy texts, each after ``order - 1`` line breaks, and the number of characters per text."""
     start = "\n" * (order - 1)
-    joined = "".join(start + text for text in clean)
+    joined = "".join(start + text for text in texts)
     points = np.frombuffer(joined.encode("utf-32-le", "surrogatepass"), dtype="<u4")
-    return points, np.fromiter(map(len, clean), dtype=np.int64, count=len(clean))
+    return points, np.fromiter(map(len, texts), dtype=np.int64, count=len(texts))
 
 
 def gram_codes(windows: np.ndarray) -> np.ndarray:
@@ -54,31 +59,67 @@ def sliding(points: np.ndarray, order: int) -> np.ndarray:
     return np.lib.stride_tricks.sliding_window_view(points, order) if len(points) >= order else points[:0].reshape(0, order)
 
 
-def gram_counts(documents: DataFrame, order: int) -> DataFrame:
-    """Distinct n-grams per block and language with their number in trusted texts: ``block, lang, gram, trusted``."""
+def add_up(windows: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct rows of ``windows`` and the sums of their ``counts``."""
+    _, first, which = np.unique(gram_codes(windows), return_index=True, return_inverse=True)
+    return windows[first], np.bincount(which, weights=counts, minlength=len(first)).astype(np.int64)
+
+
+def count_grams(texts: list[str], order: int, held: tuple | None = None) -> tuple[np.ndarray, np.ndarray] | None:
+    """Distinct n-grams of tidy texts, as rows of code points, and their numbers, added to those already ``held``."""
+    for begin in range(0, len(texts), SLICE_ROWS):
+        windows = sliding(characters(texts[begin : begin + SLICE_ROWS], order)[0], order)
+        windows = windows[windows[:, -1] != ord("\n")]
+        found = add_up(windows, np.ones(len(windows)))
+        held = found if held is None else add_up(*map(np.concatenate, zip(held, found)))
+    return held
+
+
+def spelled(windows: np.ndarray) -> pa.Array:
+    """Rows of code points as strings."""
+    return pa.array(np.ascontiguousarray(windows).view(f"<U{windows.shape[1]}").ravel().tolist(), pa.string())
+
+
+def block_grams(documents: DataFrame, order: int) -> DataFrame:
+    """The n-grams of every block of ``block, lang, text``: ``block, lang, gram``.
+
+    An n-gram comes once per block if the block's rows follow each other, and otherwise more often.
+    """
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def rows(block: int, lang: str, windows: np.ndarray) -> pa.RecordBatch:
+        n = len(windows)
+        columns = [pa.array([block] * n, pa.int64()), pa.array([lang] * n, pa.string()), spelled(windows)]
+        return pa.RecordBatch.from_arrays(columns, names=["block", "lang", "gram"])
+
+    def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = {}
         for batch in batches:
-            frame = batch.to_pandas()
-            for (block, lang), part in frame.groupby(["block", "lang"]):
-                points, lengths = characters(part["text"].tolist(), order)
-                windows = sliding(points, order)
-                inside = np.flatnonzero(windows[:, -1] != ord("\n"))
-                trusted = np.repeat(part["trusted"].to_numpy(), lengths)
-                _, first, which = np.unique(gram_codes(windows)[inside], return_index=True, return_inverse=True)
-                grams = np.ascontiguousarray(windows[inside[first]]).view(f"<U{order}").ravel().tolist()
-                total = np.bincount(which, weights=trusted, minlength=len(first)).astype(np.int64)
-                yield pa.RecordBatch.from_pydict(
-                    {
-                        "block": pa.array([block] * len(grams), pa.int64()),
-                        "lang": pa.array([lang] * len(grams), pa.string()),
-                        "gram": pa.array(grams, pa.string()),
-                        "trusted": total,
-                    }
-                )
-
-    columns = documents.select("block", "lang", "trusted", "text")
-    return columns.mapInArrow(count, "block bigint, lang string, gram string, trusted bigint")
+            parts = dict(tuple(batch.to_pandas().groupby(["block", "lang"])))
+            for key in held.keys() - parts.keys():
+                yield rows(*key, held.pop(key)[0])
+            for key, part in parts.items():
+                held[key] = count_grams(tidy(part["text"]), order, held.get(key))
+        for key, (windows, _) in held.items():
+            yield rows(*key, windows)
+
+    return documents.select("block", "lang", "text").mapInArrow(collect, "block bigint, lang string, gram string")
+
+
+def trusted_counts(packed: DataFrame, trusted: DataFrame, order: int) -> DataFrame:
+    """How often each n-gram occurs in the trusted texts (``block, doc_id``) of each block: ``lang, gram, count``."""
+
+    def count(packed: pa.Table, trusted: pa.Table) -> pa.Table:
+        found, lang = None, None
+        for rows in packed["rows"] if len(trusted) else []:
+            part = pa.ipc.open_stream(rows.as_buffer()).read_all()
+            lang = part["lang"][0].as_py()
+            good = part.filter(pc.is_in(part["doc_id"], trusted["doc_id"].combine_chunks()))
+            found = count_grams(good["text"].to_pylist(), order, found)
+        windows, counts = found or (np.zeros((0, order), "<u4"), np.zeros(0, np.int64))
+        return pa.table([pa.array([lang] * len(counts), pa.string()), spelled(windows), counts], names=["lang", "gram", "count"])
+
+    blocks = packed.groupBy("block").cogroup(trusted.groupBy("block"))
+    return blocks.applyInArrow(count, "lang string, gram string, count bigint")
 
 
 def discount(count: Column) -> Column:
@@ -137,76 +178,81 @@ def probabilities(grams: DataFrame, model: dict[int, tuple[DataFrame, DataFrame]
 
 
 def pack_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The rows of each block in one compressed piece, so that texts cross the network small."""
+    """The rows of each block, with tidy texts, in one compressed piece."""
     options = pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", 9))
     for batch in batches:
         table = pa.Table.from_batches([batch])
+        texts = pa.array(tidy(table["text"].to_pylist()), pa.large_string())
+        table = table.drop_columns("text").append_column("text", texts)
         blocks, pieces = table["block"].unique(), []
         for block in blocks:
             sink = pa.BufferOutputStream()
-            part = table.filter(pa.compute.equal(table["block"], block)).drop_columns("block").combine_chunks()
+            part = table.filter(pc.equal(table["block"], block)).drop_columns("block").combine_chunks()
             with pa.ipc.new_stream(sink, part.schema, options=options) as writer:
                 writer.write_table(part)
             pieces.append(sink.getvalue().to_pybytes())
         yield pa.RecordBatch.from_pydict({"block": blocks, "rows": pa.array(pieces, pa.binary())})
 
 
-def score_blocks(documents: DataFrame, grams: DataFrame, order: int) -> DataFrame:
-    """``doc_id, lang, trusted, characters, log_likelihood`` from the blocks' texts and ``block, lang, gram, p``."""
+def score_blocks(packed: DataFrame, grams: DataFrame, order: int) -> DataFrame:
+    """``doc_id, lang, characters, log_likelihood`` from the blocks' packed texts and ``block, gram, p``."""
 
     def score(packed: pa.Table, known: pa.Table) -> pa.Table:
-        texts = pa.concat_tables([pa.ipc.open_stream(rows.as_buffer()).read_all() for rows in packed["rows"]])
-        known = known.to_pandas()
-        tables = dict(tuple(known.groupby("lang")))
+        codes = gram_codes(np.array(known["gram"].to_pylist(), dtype=f"<U{order}").view("<u4").reshape(-1, order))
+        ranked = np.argsort(codes)
+        codes, logs = codes[ranked], np.append(np.log(known["p"].to_numpy())[ranked], 0.0)
         parts = []
-        for lang in texts["lang"].unique().to_pylist():
-            part = texts.filter(pa.compute.equal(texts["lang"], lang))
-            points, lengths = characters(part["text"].to_pylist(), order)
-            sums = np.zeros(len(lengths))
-            if lang in tables:
-                table = np.array(tables[lang]["gram"].tolist(), dtype=f"<U{order}")
-                codes = gram_codes(table.view("<u4").reshape(-1, order))
-                ranked = np.argsort(codes)
-                logs = np.log(tables[lang]["p"].to_numpy())[ranked]
-                at = np.searchsorted(codes[ranked], gram_codes(sliding(points, order)))
-                # Windows that end in the line breaks between texts are not in the table and are never summed.
-                so_far = np.concatenate(([0.0], np.cumsum(logs[np.minimum(at, len(logs) - 1)])))
+        for rows in packed["rows"]:
+            for part in pa.ipc.open_stream(rows.as_buffer()).read_all().to_batches(max_chunksize=SLICE_ROWS):
+                points, lengths = characters(part["text"].to_pylist(), order)
+                # Windows that end in the line breaks between texts are not among the codes and are never summed.
+                at = np.searchsorted(codes, gram_codes(sliding(points, order)))
+                so_far = np.concatenate(([0.0], np.cumsum(logs[at])))
                 begin = np.cumsum(lengths + order - 1) - (lengths + order - 1)
-                filled = lengths > 0
+                filled, sums = lengths > 0, np.zeros(len(lengths))
                 sums[filled] = so_far[(begin + lengths)[filled]] - so_far[begin[filled]]
-            parts.append(part.drop_columns("text").append_column("characters", pa.array(lengths)).append_column("log_likelihood", pa.array(sums)))
+                parts.append(pa.table([part["doc_id"], part["lang"], lengths, sums], names=names))
         return pa.concat_tables(parts)
 
-    columns = documents.select("block", "doc_id", "lang", "trusted", "text")
-    texts = columns.mapInArrow(pack_texts, "block bigint, rows binary").groupBy("block")
-    schema = "doc_id bigint, lang string, trusted int, characters bigint, log_likelihood double"
-    return texts.cogroup(grams.groupBy("block")).applyInArrow(score, schema)
+    names = ["doc_id", "lang", "characters", "log_likelihood"]
+    schema = "doc_id bigint, lang string, characters bigint, log_likelihood double"
+    return packed.groupBy("block").cogroup(grams.groupBy("block")).applyInArrow(score, schema)
 
 
 def score_documents(documents: DataFrame, trusted: DataFrame, order: int = ORDER) -> DataFrame:
     """Perplexity of every document and whether it passes its language's limit.
 
-    ``documents`` has ``doc_id, lang, text, block``; rows of one ``block`` are scored together, so a block should hold
-    a few thousand.  ``trusted`` lists the ``doc_id`` of trusted documents.  Returns ``doc_id, lang, characters,
+    ``documents`` has ``doc_id, lang, text, block``; rows of one ``block`` and language are scored together, so a block
+    should hold some thousands.  ``trusted`` lists the ``doc_id`` of trusted documents.  Returns ``doc_id, lang, characters,
     perplexity, limit, kept``, one row per document.  Null languages count as one language.  Texts without characters
     have no perplexity and are not kept; languages without trusted documents have no limit.
     """
     spark = documents.sparkSession
+
+    def stored(frame: DataFrame, name: str) -> DataFrame:
+        path = scratch_path(spark, name)
+        frame.write.parquet(path)
+        return spark.read.parquet(path)
+
     known = trusted.select("doc_id", F.lit(1).alias("trusted")).distinct()
-    marked = documents.select("doc_id", F.coalesce("lang", F.lit("")).alias("lang"), "text", "block").join(known, "doc_id", "left")
-    marked = marked.withColumn("trusted", F.coalesce("trusted", F.lit(0)))
-    path = scratch_path(spark, "n-grams")
-    gram_counts(marked, order).write.parquet(path)
-    asked = spark.read.parquet(path)
-    grams = asked.groupBy("lang", "gram").agg(F.sum("trusted").alias("count"))
-    model = train(grams.where("count > 0"), order)
-    answers = asked.select("block", "lang", "gram").join(
-        probabilities(grams.select("lang", "gram"), model, order), ["lang", "gram"]
-    )
-    scored_path = scratch_path(spark, "likelihoods")
-    score_blocks(marked, answers, order).write.parquet(scored_path)
+    lang = F.coalesce("lang", F.lit(""))
+    texts = documents.select("doc_id", lang.alias("lang"), "text", F.xxhash64("block", lang).alias("block"))
+    path = scratch_path(spark, "packed-texts")
+    table = "packed_texts_" + path[-12:]
+    packed = texts.select("block", "doc_id", "lang", "text").mapInArrow(pack_texts, "block bigint, rows binary")
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    packed.write.bucketBy(buckets, "block").saveAsTable(table, format="parquet", path=path, compression="none")
+    packed = spark.table(table)
+
+    good = texts.select("block", "doc_id").join(known, "doc_id", "left_semi")
+    counts = trusted_counts(packed, good, order).groupBy("lang", "gram").agg(F.sum("count").alias("count"))
+    model = train(counts, order)
+    asked = stored(block_grams(texts, order), "block-grams")
+    answers = asked.join(probabilities(asked.select("lang", "gram").distinct(), model, order), ["lang", "gram"])
+    likelihoods = stored(score_blocks(packed, answers.select("block", "gram", "p"), order), "likelihoods")
+    spark.sql(f"DROP TABLE {table}")
     perplexity = F.when(F.col("characters") > 0, F.exp(-F.col("log_likelihood") / F.col("characters")))
-    scored = spark.read.parquet(scored_path).withColumn("perplexity", perplexity)
+    scored = likelihoods.join(known, "doc_id", "left").withColumn("perplexity", perplexity)
     limits = scored.where("trusted = 1").groupBy("lang").agg(
         (F.percentile_approx("perplexity", PASSING_QUANTILE, 10_000) * MARGIN).alias("limit")
     )
