@@ -27,7 +27,7 @@ from sensorgrid.session import scratch_path
 ORDER = 4
 BLOCK_ROWS = 16_384
 # Texts are cut into n-grams in slices of so many, which bounds a task's memory.
-SLICE_ROWS = 1024
+SLICE_ROWS = 256
 # Probability of a character the model has never seen, as one of so many.
 ALPHABET = 10_000
 # A language's documents pass up to this quantile of its trusted documents' perplexity, times the margin.
