@@ -401,12 +401,22 @@ def wide_matrix(long: DataFrame, features: list[str]) -> DataFrame:
     return long.groupBy("recording_id", "window_id", "subject", "label").pivot("feature", features).agg(F.first("value"))
 
 
+# Stands for a missing feature value; far below any real one, so a tree can split on it.
+MISSING_VALUE = -1e12
+
+
+def mark_missing(matrix: DataFrame, features: list[str]) -> DataFrame:
+    """Null, NaN and infinite feature values replaced by ``MISSING_VALUE``, so that trees can use every row and feature."""
+    return matrix.withColumns({f: F.coalesce(X.finite(F.col(f)), F.lit(MISSING_VALUE)) for f in features})
+
+
 def tune_preprocessing(grid: DataFrame, recordings: DataFrame, out_dir: str, trials: int = 4, seed: int = MD.SEED,
                        store: MD.TrialStore | None = None) -> DataFrame:
     """Score each settings candidate by participant-grouped cross-validated weighted F1 of a forest.
 
     Every candidate rebuilds smoothing, windows, features and selection from
-    the stored grid; finished candidates are kept in ``store`` and reused.
+    the stored grid; finished candidates are kept in ``store`` and reused.  All
+    selected features and all windows take part, with missing values marked.
     """
     spark = grid.sparkSession
     done = store.load() if store else {}
@@ -420,16 +430,10 @@ def tune_preprocessing(grid: DataFrame, recordings: DataFrame, out_dir: str, tri
         long = build_feature_matrix(grid, recordings, os.path.join(out_dir, f"candidate={t}"), cfg)
         features = sorted(r["feature"] for r in long.select("feature").distinct().collect())
         wide = wide_matrix(long, features).persist()
-        # Keep the features present in the most windows (a sensor some recordings lack is left
-        # out) and the windows where all of them are finite.
-        report = X.validate_features(wide, features).withColumn("bad", F.col("n_null") + F.col("n_nan") + F.col("n_inf"))
-        fewest = report.agg(F.min("bad")).first()[0]
-        usable = [r["feature"] for r in report.where(F.col("bad") == F.lit(fewest)).collect()] if fewest is not None else []
-        usable = [f for f in features if f in set(usable)]
-        rows = MD.usable_rows(wide, usable) if usable else wide.limit(0)
+        rows = mark_missing(wide, features)
         mean_f1 = None
-        if usable and rows.select("subject").distinct().count() >= 2:
-            cv = MD.grouped_cv(rows, X.assign_folds(rows), None, usable, ["random_forest"])
+        if features and rows.select("subject").distinct().count() >= 2:
+            cv = MD.grouped_cv(rows, X.assign_folds(rows), None, features, ["random_forest"])
             mean = cv.where(F.col("kind") == "mean").first()
             mean_f1 = float(mean["f1_weighted"]) if mean else None
         res = (t, text, mean_f1)
