@@ -14,7 +14,9 @@ import random
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
+from pyspark.ml.classification import (
+    GBTClassificationModel, GBTClassifier, LogisticRegression, RandomForestClassificationModel, RandomForestClassifier,
+)
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.errors import AnalysisException
@@ -47,6 +49,32 @@ class BoostingSettings:
     seed: int = SEED
 
 
+# A new PySpark model reads all its attributes once to find its parameters. For ``trees`` that builds a Python object per
+# tree, which takes longer than a small fit and keeps concurrent fits waiting. A plain property is left alone until used.
+
+
+class ForestModel(RandomForestClassificationModel):
+    @property
+    def trees(self):
+        return super().trees
+
+
+class Forest(RandomForestClassifier):
+    def _create_model(self, java_model):
+        return ForestModel(java_model)
+
+
+class BoostedModel(GBTClassificationModel):
+    @property
+    def trees(self):
+        return super().trees
+
+
+class Boosting(GBTClassifier):
+    def _create_model(self, java_model):
+        return BoostedModel(java_model)
+
+
 def usable_rows(matrix: DataFrame, cols: list[str]) -> DataFrame:
     """Rows whose features are all non-null and finite (others can be neither fitted nor scored)."""
     return matrix.where(X.all_finite(cols))
@@ -90,8 +118,8 @@ def run_parallel(tasks: list, parallelism: int = PARALLELISM) -> list:
         return [f.result() for f in futures]
 
 
-def _forest(s: ForestSettings) -> RandomForestClassifier:
-    return RandomForestClassifier(
+def _forest(s: ForestSettings) -> Forest:
+    return Forest(
         featuresCol="features", labelCol="y", numTrees=s.trees, maxDepth=s.depth, minInstancesPerNode=s.min_leaf,
         featureSubsetStrategy=s.subset, seed=s.seed,
     )
@@ -123,7 +151,7 @@ def boosting_on_vectors(train_vec: DataFrame, test_vec: DataFrame, codes: DataFr
 
     def one(code):
         def fit():
-            gbt = GBTClassifier(featuresCol="features", labelCol="yk", maxIter=s.rounds, stepSize=s.rate, maxDepth=s.depth, seed=s.seed)
+            gbt = Boosting(featuresCol="features", labelCol="yk", maxIter=s.rounds, stepSize=s.rate, maxDepth=s.depth, seed=s.seed)
             model = gbt.fit(train_vec.withColumn("yk", (F.col("y") == code).cast("double")))
             return model.transform(target).select("recording_id", "window_id", vector_to_array("probability")[1].alias(f"p{int(code)}"))
         return fit
