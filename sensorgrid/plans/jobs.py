@@ -19,6 +19,7 @@ from dataclasses import asdict, dataclass, field
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.storagelevel import StorageLevel
 
 from sensorgrid.functions.features import DEFAULT_BANDS
 from sensorgrid.operators import clean as C
@@ -129,11 +130,22 @@ class FeatureConfig:
 
 
 def smoothed_grid(grid: DataFrame, cfg: FeatureConfig = FeatureConfig()) -> DataFrame:
-    """Fill every gap, smooth with Savitzky-Golay, then interpolate any short gap left (series too short to smooth)."""
+    """Fill every gap and smooth with Savitzky-Golay.
+
+    Only series too short to smooth keep gaps.  Short gaps in them are
+    interpolated when such a series can still hold a window.
+    """
     smooth = C.savitzky_golay(grid, cfg.filter_length, cfg.filter_order, keep_sensor=True)
+    if cfg.filter_length <= cfg.windows.anchor()[0]:
+        return smooth
     return C.interpolate_linear(smooth, max_gap=cfg.max_gap, keep_sensor=True)
 
 
+def store_smoothed(grid: DataFrame, out_dir: str, cfg: FeatureConfig = FeatureConfig()) -> DataFrame:
+    """The smoothed grid written to ``smoothed``: segments, sensors and windows all read it."""
+    return write(smoothed_grid(grid, cfg), os.path.join(out_dir, "smoothed"))
+
+
 def long_window_features(grid: DataFrame, segments: DataFrame, keys: list[str], cfg: FeatureConfig = FeatureConfig()) -> DataFrame:
     """Every feature of every channel and anchor window, as ``<keys>, window_id, feature, value``."""
     names = FE.feature_names(bands=list(cfg.bands))
@@ -158,22 +170,26 @@ def fit_selection(long: DataFrame, keys: list[str], cfg: FeatureConfig = Feature
     if len(kept_var) < 2:
         return kept_var
     wide = long.where(F.col("feature").isin(kept_var)).groupBy(*keys, "window_id").pivot("feature", kept_var).agg(F.first("value"))
-    sel = X.select_correlation(wide, kept_var, cfg.correlation_threshold)
-    return X.kept_names(sel, kept_var)
+    wide = wide.persist(StorageLevel.MEMORY_AND_DISK)  # the correlations read it more than once
+    kept = X.kept_names(X.select_correlation(wide, kept_var, cfg.correlation_threshold), kept_var)
+    wide.unpersist()
+    return kept
 
 
 def _kept_table(spark, names: list[str]) -> DataFrame:
     return spark.createDataFrame([(n, i) for i, n in enumerate(names)], "feature string, position int")
 
 
-def build_feature_matrix(grid: DataFrame, recordings: DataFrame, out_dir: str, cfg: FeatureConfig = FeatureConfig()) -> DataFrame:
+def build_feature_matrix(grid: DataFrame, recordings: DataFrame, out_dir: str, cfg: FeatureConfig = FeatureConfig(),
+                         smooth: DataFrame | None = None) -> DataFrame:
     """Grid to the stored, selected long feature matrix with subject and label.
 
-    Writes ``kept_features`` and ``matrix``; selection is fitted on all windows.
+    Writes ``smoothed`` (unless a stored ``smooth`` grid is given), ``kept_features``
+    and ``matrix``; selection is fitted on all windows.
     """
     spark = grid.sparkSession
     meta = S.recording_metadata(recordings).where(F.col("label").isNotNull()).select("recording_id", "subject", "label")
-    smooth = smoothed_grid(grid, cfg)
+    smooth = smooth if smooth is not None else store_smoothed(grid, out_dir, cfg)
     long = long_window_features(smooth, FE.recording_segments(smooth), ["recording_id"], cfg).checkpoint()
     kept = write(_kept_table(spark, fit_selection(long, ["recording_id"], cfg)), os.path.join(out_dir, "kept_features"))
     out = long.join(F.broadcast(kept.select("feature")), "feature").join(meta, "recording_id").select(*LONG_OUT)
@@ -193,7 +209,7 @@ def _split_features(long: DataFrame, keys: list[str], out_dir: str, cols: list[s
 def subject_holdout_features(grid: DataFrame, recordings: DataFrame, out_dir: str, cfg: FeatureConfig = FeatureConfig()) -> DataFrame:
     """Train/test feature matrix with one participant held out; windows never cross recordings."""
     split = SP.split_by_subject(S.recording_metadata(recordings), cfg.holdout)
-    smooth = smoothed_grid(grid, cfg)
+    smooth = store_smoothed(grid, out_dir, cfg)
     long = long_window_features(smooth, FE.recording_segments(smooth), ["recording_id"], cfg).join(split, "recording_id")
     cols = ["recording_id", "window_id", "split", "subject", "label", "feature", "value"]
     return _split_features(long.checkpoint(), ["recording_id"], out_dir, cols, cfg)
@@ -201,7 +217,7 @@ def subject_holdout_features(grid: DataFrame, recordings: DataFrame, out_dir: st
 
 def _block_features(grid: DataFrame, blocks: DataFrame, recordings: DataFrame, out_dir: str, cfg: FeatureConfig) -> DataFrame:
     meta = S.recording_metadata(recordings).select("recording_id", "subject", "label")
-    smooth = smoothed_grid(grid, cfg)
+    smooth = store_smoothed(grid, out_dir, cfg)
     keys = ["recording_id", "block"]
     long = long_window_features(smooth, SP.block_segments(blocks), keys, cfg)
     long = long.join(blocks.select("recording_id", "block", "split"), keys).join(meta, "recording_id")
@@ -414,20 +430,29 @@ def tune_preprocessing(grid: DataFrame, recordings: DataFrame, out_dir: str, tri
                        store: MD.TrialStore | None = None) -> DataFrame:
     """Score each settings candidate by participant-grouped cross-validated weighted F1 of a forest.
 
-    Every candidate rebuilds smoothing, windows, features and selection from
-    the stored grid; finished candidates are kept in ``store`` and reused.  All
+    Every candidate rebuilds windows, features and selection; candidates with
+    the same filter share one smoothed grid.  Finished candidates are kept in ``store`` and reused.  All
     selected features and all windows take part, with missing values marked.
     """
     spark = grid.sparkSession
     done = store.load() if store else {}
     results = []
+    smoothed: dict[tuple, DataFrame] = {}
     for t, params in enumerate(preprocessing_candidates(trials, seed)):
         text = json.dumps(params, sort_keys=True)
         if t in done and done[t][1] == text:
             results.append(done[t])
             continue
+        same = next((r for r in results if r[1] == text), None)
+        if same:  # drawn before: the same settings have the same score
+            results.append((t, *same[1:]))
+            continue
         cfg = candidate_config(params)
-        long = build_feature_matrix(grid, recordings, os.path.join(out_dir, f"candidate={t}"), cfg)
+        folder = os.path.join(out_dir, f"candidate={t}")
+        smoothing = (cfg.filter_length, cfg.filter_order, cfg.filter_length <= cfg.windows.anchor()[0])
+        if smoothing not in smoothed:
+            smoothed[smoothing] = store_smoothed(grid, folder, cfg)
+        long = build_feature_matrix(grid, recordings, folder, cfg, smoothed[smoothing])
         features = sorted(r["feature"] for r in long.select("feature").distinct().collect())
         wide = wide_matrix(long, features).persist()
         rows = mark_missing(wide, features)
