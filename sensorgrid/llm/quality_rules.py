@@ -7,7 +7,8 @@ ordinary documents are found with the minimum covariance determinant method:
 repeatedly keep the 75% of documents nearest to the present centre and estimate
 again.  A document whose Mahalanobis distance is far beyond its group is
 rejected.  Junk in the source hardly moves the estimates, because it is not
-among the nearest 75%.
+among the nearest 75%.  Documents of a small group are judged by the estimates
+of their whole language, and where that is small too, by those of all documents.
 
 All work is built-in Spark expressions.  Texts are read once; the estimation
 runs over a few numbers per document and shuffles sums and counts only.
@@ -26,7 +27,7 @@ CORE_SHARE = 0.75
 # The 75% quantile of chi-squared with five degrees of freedom.
 CORE_DISTANCE = 6.626
 STEPS = 3
-# Groups with fewer documents than this say too little about what is ordinary, and reject none.
+# Groups with fewer documents than this say too little about what is ordinary; a wider pool judges their documents.
 LEAST_DOCUMENTS = 50
 # Squared distance beyond which a document is rejected: about one in 65,000 would be if measures were normal.
 CUTOFF = 30.0
@@ -94,13 +95,20 @@ def measures() -> list[Column]:
     ]
 
 
+def pools() -> list[Column]:
+    """The pools a document belongs to, from narrow to wide: its language and source, its language, all documents."""
+    keys = [GROUP, GROUP[:1], []]
+    part = lambda name, held: (F.col(name) if name in held else F.lit(None).cast("string")).alias(name)
+    return [F.struct(F.lit(width).alias("width"), *[part(g, held) for g in GROUP]) for width, held in enumerate(keys)]
+
+
 def estimates(rows: DataFrame) -> DataFrame:
-    """Centre ``m0..`` and Cholesky factor ``l00..`` of the covariance of ``x0..``, one row per group."""
+    """Centre ``m0..`` and Cholesky factor ``l00..`` of the covariance of ``x0..``, one row per ``pool``."""
     k = len(LEAST_SPREAD)
     x = [F.col(f"x{i}") for i in range(k)]
     sums = [F.avg(x[i]).alias(f"m{i}") for i in range(k)]
     sums += [F.covar_pop(x[i], x[j]).alias(f"c{i}{j}") for i in range(k) for j in range(i + 1)]
-    found = rows.groupBy(*GROUP).agg(F.count("*").alias("n"), *sums)
+    found = rows.groupBy("pool").agg(F.count("*").alias("n"), *sums)
     for i in range(k):
         for j in range(i + 1):
             value = F.col(f"c{i}{j}") + (LEAST_SPREAD[i] ** 2 if i == j else 0)
@@ -110,63 +118,77 @@ def estimates(rows: DataFrame) -> DataFrame:
     return found.drop(*[f"c{i}{j}" for i in range(k) for j in range(i + 1)])
 
 
-def with_distance(rows: DataFrame, found: DataFrame) -> DataFrame:
-    """Add the squared Mahalanobis distance ``d2`` of every row from its group's centre."""
-    joined = join_groups(rows, found)
+def with_pools(rows: DataFrame, found: DataFrame) -> DataFrame:
+    """Add ``pools``, the rows of ``found`` that hold for each document, from narrow to wide."""
+    for width, key in enumerate(pools()):
+        of_width = found.where(F.col("pool.width") == width).select(F.struct(*found.columns).alias(f"pool{width}"))
+        # There are few languages, and most documents may share one.
+        of_width = F.broadcast(of_width) if width else of_width
+        rows = rows.join(of_width, key == F.col(f"pool{width}.pool"), "left")
+    names = [f"pool{width}" for width in range(len(pools()))]
+    return rows.withColumn("pools", F.filter(F.array(*names), lambda pool: pool.isNotNull())).drop(*names)
+
+
+def with_distance(rows: DataFrame) -> DataFrame:
+    """Add the squared Mahalanobis distance ``d2`` of every row from the centre ``m0..``."""
     k, squares = len(LEAST_SPREAD), F.lit(0.0)
+    columns = rows.columns
     for i in range(k):
         z = F.col(f"x{i}") - F.col(f"m{i}")
         for j in range(i):
             z = z - F.col(f"l{i}{j}") * F.col(f"z{j}")
-        joined = joined.withColumn(f"z{i}", z / F.col(f"l{i}{i}"))
+        rows = rows.withColumn(f"z{i}", z / F.col(f"l{i}{i}"))
         squares = squares + F.col(f"z{i}") * F.col(f"z{i}")
-    return joined.withColumn("d2", squares).select(*rows.columns, "n", "d2")
-
-
-def join_groups(rows: DataFrame, per_group: DataFrame) -> DataFrame:
-    """Join on language and source, where null is a value like any other."""
-    named = per_group.withColumnsRenamed({g: f"{g}_key" for g in GROUP})
-    same = [F.col(g).eqNullSafe(F.col(f"{g}_key")) for g in GROUP]
-    return rows.join(named, same[0] & same[1], "left").drop(*[f"{g}_key" for g in GROUP])
+    return rows.withColumn("d2", squares).select(*columns, "d2")
 
 
 def core_limits(distances: DataFrame) -> DataFrame:
-    """The squared distance that holds each group's nearest ``CORE_SHARE``, from counts per 2% step of distance."""
+    """The squared distance that holds each pool's nearest ``CORE_SHARE``, from counts per 2% step of distance."""
     step = F.ceil(F.log(F.greatest("d2", F.lit(1e-6))) / 0.02)
-    counts = distances.groupBy(*GROUP, step.alias("step")).agg(F.count("*").alias("rows"))
-    so_far = Window.partitionBy(*GROUP).orderBy("step")
+    counts = distances.groupBy("pool", step.alias("step")).agg(F.count("*").alias("rows"))
+    so_far = Window.partitionBy("pool").orderBy("step")
     ranked = counts.withColumn("below", F.sum("rows").over(so_far)).withColumn(
-        "all", F.sum("rows").over(Window.partitionBy(*GROUP))
+        "all", F.sum("rows").over(Window.partitionBy("pool"))
     )
     inside = ranked.where(F.col("below") >= F.col("all") * CORE_SHARE)
-    return inside.groupBy(*GROUP).agg(F.exp(F.min("step") * 0.02).alias("core"))
+    return inside.groupBy("pool").agg(F.exp(F.min("step") * 0.02).alias("core"))
 
 
 def judge(statistics: DataFrame) -> DataFrame:
     """Add ``base_failed``, the scaled squared distance ``outlyingness`` and ``kept`` to rows of ``text_statistics``.
 
     A document that breaks a fixed limit is not kept and takes no part in the estimates.  Null languages and sources
-    form groups of their own; documents of groups that are too small are kept.
+    form groups of their own.
     """
     spark = statistics.sparkSession
     judged = statistics.withColumn("base_failed", breaks_limits())
     x = [m.alias(f"x{i}") for i, m in enumerate(measures())]
     candidates = judged.where(~F.col("base_failed")).select(*GROUP, *x)
+    measured = [f"x{i}" for i in range(len(x))]
 
     def stored(frame: DataFrame) -> DataFrame:
         path = scratch_path(spark, "quality-estimates")
         frame.write.parquet(path)
         return spark.read.parquet(path)
 
-    found, core = stored(estimates(candidates)), None
-    for step in range(STEPS + 1):
-        distances = with_distance(candidates, found)
-        core = stored(core_limits(distances))
-        if step < STEPS:
-            found = stored(estimates(join_groups(distances, core).where(F.col("d2") <= F.col("core"))))
-    rated = join_groups(with_distance(judged.select("*", *x), found), core)
+    def distances(found: DataFrame) -> DataFrame:
+        """Every candidate's distance in each of its pools."""
+        placed = with_pools(candidates, found).select(*measured, F.explode("pools").alias("of")).select(*measured, "of.*")
+        return with_distance(placed)
+
+    def with_core(found: DataFrame) -> DataFrame:
+        return stored(found.join(core_limits(distances(found)), "pool"))
+
+    everywhere = candidates.select(*measured, F.explode(F.array(*pools())).alias("pool"))
+    large_enough = (F.col("n") >= LEAST_DOCUMENTS) | (F.col("pool.width") == len(pools()) - 1)
+    found = with_core(stored(estimates(everywhere).where(large_enough)))
+    for _ in range(STEPS):
+        found = with_core(stored(estimates(distances(found).where(F.col("d2") <= F.col("core")))))
+    narrowest = with_pools(judged.select("*", *x), found).withColumn("of", F.get("pools", F.lit(0)))
+    rated = with_distance(narrowest.select(*judged.columns, *measured, "of.*"))
     outlyingness = F.col("d2") / F.greatest(F.col("core") / CORE_DISTANCE, F.lit(1.0))
-    typical = F.col("n").isNull() | (F.col("n") < LEAST_DOCUMENTS * CORE_SHARE) | (outlyingness <= CUTOFF)
     return rated.select(
-        *judged.columns, outlyingness.alias("outlyingness"), (~F.col("base_failed") & typical).alias("kept")
+        *judged.columns,
+        outlyingness.alias("outlyingness"),
+        (~F.col("base_failed") & (outlyingness <= CUTOFF)).alias("kept"),
     )

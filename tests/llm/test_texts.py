@@ -34,10 +34,12 @@ def test_outliers_go_and_ordinary_documents_stay(documents):
     good = [(i, "\n".join(sentence(rng, 9) for _ in range(rng.randint(8, 60))), None, "s") for i in range(200)]
     junk = [(1000 + i, " ".join(f"{w}$$$###%%%" for w in sentence(rng, 120).split()), None, "s") for i in range(30)]
     few = [(2000, junk[0][1], "fr", "s"), (2001, None, "fr", "s"), (2002, "too short", "fr", None)]
+    few += [(2003, junk[1][1], None, "t"), (2004, good[0][1], "fr", "t"), (2005, good[1][1], None, "t")]
     kept = {r.doc_id: r.kept for r in quality_report(documents(good + junk + few)).collect()}
     assert all(kept[i] for i, *_ in good)
     assert not any(kept[i] for i, *_ in junk)
-    assert (kept[2000], kept[2001], kept[2002]) == (True, False, False)
+    # Groups too small for estimates of their own are judged by the wider pool.
+    assert [kept[i] for i in range(2000, 2006)] == [False, False, False, False, True, True]
     assert quality_report(documents([])).count() == 0
 
 
