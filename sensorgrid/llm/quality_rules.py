@@ -4,10 +4,10 @@ Five measures of each text (length, word length, symbols, repeated lines,
 repeated word windows) are put on scales where ordinary documents spread
 evenly.  For every language and source, the centre and covariance of the
 ordinary documents are found with the minimum covariance determinant method:
-repeatedly keep the 75% of documents nearest to the present centre and estimate
-again.  A document whose Mahalanobis distance is far beyond its group is
+repeatedly keep the half of the documents nearest to the present centre and
+estimate again, until the estimates no longer change.  A document whose Mahalanobis distance is far beyond its group is
 rejected.  Junk in the source hardly moves the estimates, because it is not
-among the nearest 75%.  Documents of a small group are judged by the estimates
+among the nearest half.  Documents of a small group are judged by the estimates
 of their whole language, and where that is small too, by those of all documents.
 
 All work is built-in Spark expressions.  Texts are read once; the estimation
@@ -16,6 +16,8 @@ runs over a few numbers per document and shuffles sums and counts only.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -23,10 +25,12 @@ from sensorgrid.llm.text import SPACE, let, text_or_empty, words
 from sensorgrid.session import scratch_path
 
 GROUP = ["lang", "source"]
-CORE_SHARE = 0.75
-# The 75% quantile of chi-squared with five degrees of freedom.
-CORE_DISTANCE = 6.626
-STEPS = 3
+# With a half, the estimates hold as long as most of the documents are ordinary.
+CORE_SHARE = 0.5
+# The median of chi-squared with five degrees of freedom.
+CORE_DISTANCE = 4.351
+# Estimates are settled when a step makes the logarithm of the core's volume smaller by no more than this.
+SETTLED = 0.001
 # Groups with fewer documents than this say too little about what is ordinary; a wider pool judges their documents.
 LEAST_DOCUMENTS = 50
 # Squared distance beyond which a document is rejected: about one in 65,000 would be if measures were normal.
@@ -118,6 +122,17 @@ def estimates(rows: DataFrame) -> DataFrame:
     return found.drop(*[f"c{i}{j}" for i in range(k) for j in range(i + 1)])
 
 
+def narrowed(found: DataFrame, nearer: DataFrame) -> DataFrame:
+    """Take the estimates ``nearer`` for the pools where their volume is smaller; ``moved`` tells which these are.
+
+    The volume has a lower bound by ``LEAST_SPREAD``, so that every pool settles.
+    """
+    volume = lambda of: sum(F.log(F.col(f"{of}.l{i}{i}")) for i in range(len(LEAST_SPREAD)))
+    named = lambda frame, name: frame.select("pool", F.struct(*nearer.columns).alias(name))
+    both = named(found, "old").join(named(nearer, "new"), "pool").withColumn("moved", volume("new") < volume("old") - SETTLED)
+    return both.select(F.when(F.col("moved"), F.col("new")).otherwise(F.col("old")).alias("best"), "moved").select("best.*", "moved")
+
+
 def with_pools(rows: DataFrame, found: DataFrame) -> DataFrame:
     """Add ``pools``, the rows of ``found`` that hold for each document, from narrow to wide."""
     for width, key in enumerate(pools()):
@@ -143,15 +158,15 @@ def with_distance(rows: DataFrame) -> DataFrame:
 
 
 def core_limits(distances: DataFrame) -> DataFrame:
-    """The squared distance that holds each pool's nearest ``CORE_SHARE``, from counts per 2% step of distance."""
-    step = F.ceil(F.log(F.greatest("d2", F.lit(1e-6))) / 0.02)
+    """The squared distance that holds each pool's nearest ``CORE_SHARE``, from counts per 0.5% step of distance."""
+    step = F.ceil(F.log(F.greatest("d2", F.lit(1e-6))) / 0.005)
     counts = distances.groupBy("pool", step.alias("step")).agg(F.count("*").alias("rows"))
     so_far = Window.partitionBy("pool").orderBy("step")
     ranked = counts.withColumn("below", F.sum("rows").over(so_far)).withColumn(
         "all", F.sum("rows").over(Window.partitionBy("pool"))
     )
     inside = ranked.where(F.col("below") >= F.col("all") * CORE_SHARE)
-    return inside.groupBy("pool").agg(F.exp(F.min("step") * 0.02).alias("core"))
+    return inside.groupBy("pool").agg(F.exp(F.min("step") * 0.005).alias("core"))
 
 
 def judge(statistics: DataFrame) -> DataFrame:
@@ -181,9 +196,14 @@ def judge(statistics: DataFrame) -> DataFrame:
 
     everywhere = candidates.select(*measured, F.explode(F.array(*pools())).alias("pool"))
     large_enough = (F.col("n") >= LEAST_DOCUMENTS) | (F.col("pool.width") == len(pools()) - 1)
-    found = with_core(stored(estimates(everywhere).where(large_enough)))
-    for _ in range(STEPS):
-        found = with_core(stored(estimates(distances(found).where(F.col("d2") <= F.col("core")))))
+    found = with_core(stored(estimates(everywhere).where(large_enough).withColumn("moved", F.lit(True))))
+    settled = []
+    while not found.where("moved").isEmpty():
+        settled.append(found.where(~F.col("moved")))
+        moving = found.where("moved")
+        nearer = estimates(distances(moving).where(F.col("d2") <= F.col("core")))
+        found = with_core(stored(narrowed(moving, nearer)))
+    found = stored(reduce(DataFrame.unionByName, settled, found))
     narrowest = with_pools(judged.select("*", *x), found).withColumn("of", F.get("pools", F.lit(0)))
     rated = with_distance(narrowest.select(*judged.columns, *measured, "of.*"))
     outlyingness = F.col("d2") / F.greatest(F.col("core") / CORE_DISTANCE, F.lit(1.0))

@@ -43,6 +43,15 @@ def test_outliers_go_and_ordinary_documents_stay(documents):
     assert quality_report(documents([])).count() == 0
 
 
+def test_a_source_with_much_junk_loses_all_of_it(documents):
+    # The junk is made up for this test.
+    rng = random.Random(5)
+    good = [(i, "\n".join(sentence(rng, 9) for _ in range(rng.randint(8, 60)))) for i in range(300)]
+    junk = [(1000 + i, " ".join(f"{w}$$$###%%%" for w in sentence(rng, rng.randint(60, 300)).split())) for i in range(200)]
+    kept = {r.doc_id for r in quality_report(documents(good + junk)).where("kept").collect()}
+    assert kept == {i for i, _ in good}
+
+
 def test_credentials_of_known_and_unknown_form_are_found(documents):
     # All keys are made up for this test.
     rng = random.Random(7)
