@@ -33,7 +33,10 @@ ASSIGN = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?
 # A run that is too short holds no longer one, so the least length can stand in the pattern itself.
 ACCESS = r"AKIA[A-Z0-9]{16,}"
 HEX = r"[0-9a-f]{24,}"
-KEY_LIKE = r"[A-Za-z0-9+/_=-]{20,}"
+# Padding ends a key, so that a name and "=" before it are no part of it.
+KEY_LIKE = r"[A-Za-z0-9+/_-]{20,}=*"
+# No encoding holds the special characters of both; a run with both is read in either way.
+KEY_READINGS = [r"[A-Za-z0-9_-]{20,}=*", r"[A-Za-z0-9+/]{20,}=*"]
 
 DIGITS, LOWER = "0123456789", "abcdefghijklmnopqrstuvwxyz"
 UPPER = LOWER.upper()
@@ -72,6 +75,20 @@ def find_spans(text: Column, pattern: str, fits=None) -> Column:
     return spans if fits is None else F.filter(spans, fits)
 
 
+def key_spans(text: Column) -> Column:
+    """Spans that may be keys; those cut from one run of key characters can overlap."""
+
+    def parts(run: Column) -> Column:
+        shifted = lambda part: F.struct(
+            (run["start"] + part["start"]).alias("start"), (run["start"] + part["end"]).alias("end"), part["found"].alias("found")
+        )
+        readings = [F.transform(find_spans(run["found"], reading), shifted) for reading in KEY_READINGS]
+        mixed = run["found"].rlike("[+/]") & run["found"].rlike("[_-]")
+        return F.when(mixed, F.array_sort(F.array_union(*readings))).otherwise(F.array(run))
+
+    return F.flatten(F.transform(find_spans(text, KEY_LIKE), parts))
+
+
 def tail_probability(z: Column) -> Column:
     """Two-sided p-value of a standard normal value (Chebyshev fit of erfc, relative error below 2e-7)."""
     x = F.abs(z) / 2**0.5
@@ -159,7 +176,7 @@ def find_secrets(documents: DataFrame) -> DataFrame:
         bounds(find_spans(text, ASSIGN, long_enough)).alias("assign"),
         bounds(find_spans(text, ACCESS)).alias("access"),
         bounds(find_spans(text, HEX)).alias("hex"),
-        F.transform(find_spans(text, KEY_LIKE), classify).alias("tested"),
+        F.transform(key_spans(text), classify).alias("tested"),
     ).write.parquet(path)
     found = spark.read.parquet(path)
     candidates = found.select(F.explode("tested").alias("t")).select("t.family", "t.step").where("family IS NOT NULL")

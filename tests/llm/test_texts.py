@@ -70,3 +70,23 @@ def test_credentials_of_known_and_unknown_form_are_found(documents):
     for clean in (2, 3, 4, 5):
         assert not any(found[clean][kind] for kind in ("assign", "access", "hex", "random")), clean
     assert secrets.find_secrets(documents([])).count() == 0
+
+
+def test_random_keys_are_found_beside_names_and_in_paths(documents):
+    # All keys are made up for this test.
+    rng = random.Random(8)
+    key = "".join(rng.choices(secrets.ENCODINGS["base64"][:62], k=40))
+    url_key, plain_key = key[:18] + "-" + key[18:] + "_x", key[:18] + "+" + key[18:] + "/x"
+    texts = {
+        f"PRIVATE_KEY={key}": key,
+        f"https://example.org/get?sig={key}== now": key + "==",
+        f"é /v1/user-files/{key}": key,
+        f"/v1/user-files/{url_key}": url_key,
+        f"/v1/user-{plain_key}": plain_key,
+    }
+    rows = documents([(i, text) for i, text in enumerate(texts)])
+    found = {r.doc_id: r.random for r in secrets.find_secrets(rows).collect()}
+    for i, (text, expected) in enumerate(texts.items()):
+        assert expected in [text[s.start : s.end] for s in found[i]], text
+    ordinary = documents([(i, f"/usr/share/user-files/documentation_of_{w}/read-me=some-long-option-name") for i, w in enumerate("abc")])
+    assert not any(r.random for r in secrets.find_secrets(ordinary).collect())
