@@ -4,9 +4,9 @@ Reading rows arrive in ``received_at`` order; a row may belong to a bucket
 whose neighbours arrived days earlier.  The reading tables are unioned into one
 Structured Streaming query:
 
-* exact repeated rows are dropped with ``dropDuplicatesWithinWatermark`` on a
-  ``received_at`` watermark (repeats share their arrival time, so the
-  deduplication state stays small);
+* every micro-batch keeps its distinct rows that no earlier batch has stored for
+  the same files, in ``rows/batch_id=<n>``, so repeats count once and a row is
+  taken however late it comes;
 * every micro-batch is reduced to per-bucket partial sums and counts and
   written to ``partials/<table>/batch_id=<n>`` with dynamic partition
   overwrite, so a batch replayed after a restart replaces its own output and
@@ -28,6 +28,7 @@ from collections.abc import Callable
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from sensorgrid.operators import features as FE
 from sensorgrid.operators import grid as G
@@ -35,8 +36,6 @@ from sensorgrid.operators.windows import WindowConfig
 from sensorgrid.sources.files import choose_sensor_files, unpivot_values
 from sensorgrid.sources.tables import READING_LAYOUTS
 
-LATENESS = "7 days"  # watermark delay on arrival time; repeats arrive together, so this only bounds state
-
 
 def _partial_sums(rows: DataFrame, value_cols: list[str], step_us: int) -> DataFrame:
     t_us = F.round(F.col("seconds_elapsed") * F.lit(1_000_000.0)).cast("bigint")
@@ -54,6 +53,21 @@ def _arrivals(stream: DataFrame, table: str, value_cols: list[str]) -> DataFrame
     return stream.select("file_id", "time", "seconds_elapsed", "received_at", F.lit(table).alias("table"), vals.alias("vals"))
 
 
+def _store_new_rows(batch: DataFrame, batch_id: int, path: str) -> DataFrame:
+    """Store the batch's distinct rows that no other batch has stored, and return them."""
+    spark = batch.sparkSession
+    schema = StructType([*batch.schema.fields, StructField("batch_id", LongType())])
+    new = batch.distinct()
+    try:
+        others = spark.read.schema(schema).parquet(path).where(F.col("batch_id") != batch_id).drop("batch_id")
+        new = batch.subtract(others.join(batch.select("file_id").distinct(), "file_id", "left_semi").select(batch.columns))
+    except AnalysisException:  # nothing is stored yet
+        pass
+    (new.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("batch_id").parquet(path))
+    return spark.read.schema(schema).parquet(path).where(F.col("batch_id") == batch_id).drop("batch_id")
+
+
 def run_reading_stream(streams: dict[str, DataFrame], state_dir: str, refresh: Callable[[DataFrame], None] | None = None,
                        step_us: int = G.STEP_US, available_now: bool = True):
     """Run all reading streams as one query into per-batch bucket partials under ``state_dir``.
@@ -68,9 +82,9 @@ def run_reading_stream(streams: dict[str, DataFrame], state_dir: str, refresh: C
     for t in tables:
         part = _arrivals(streams[t], t, READING_LAYOUTS[t])
         arrivals = part if arrivals is None else arrivals.unionByName(part)
-    deduped = arrivals.withWatermark("received_at", LATENESS).dropDuplicatesWithinWatermark()
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
+        batch = _store_new_rows(batch, batch_id, os.path.join(state_dir, "rows"))
         for t in tables:
             cols = READING_LAYOUTS[t]
             rows = batch.where(F.col("table") == t).select("file_id", "seconds_elapsed", *[F.col("vals")[i].alias(c) for i, c in enumerate(cols)])
@@ -80,7 +94,7 @@ def run_reading_stream(streams: dict[str, DataFrame], state_dir: str, refresh: C
         if refresh is not None:
             refresh(batch.select("file_id").distinct())
 
-    writer = deduped.writeStream.foreachBatch(write_batch).option("checkpointLocation", os.path.join(state_dir, "checkpoints", "readings"))
+    writer = arrivals.writeStream.foreachBatch(write_batch).option("checkpointLocation", os.path.join(state_dir, "checkpoints", "readings"))
     if not available_now:
         return writer.start()
     writer.trigger(availableNow=True).start().awaitTermination()
