@@ -2,6 +2,6 @@
 
 Each module holds one job over tables of documents, web pages or chat turns:
 finding secrets, sharding, perplexity scoring, near and exact duplicates,
-quality rules, web archives, source mixing, sequence packing and chat
-formatting.  ``queries`` runs each job over a folder of tables.
+similar word shingles, quality rules, web archives, source mixing, sequence
+packing, chat formatting, token alignment and whitened embeddings.  ``queries`` runs each job over a folder of tables.
 """

@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorgrid.llm import chat, exact_dedup, mixing, packing, perplexity, quality_rules, secrets, sharding, simhash, text, warc
+from sensorgrid.llm import alignment, chat, exact_dedup, jaccard, mixing, packing, perplexity, quality_rules, secrets
+from sensorgrid.llm import sharding, simhash, text, warc, whitening
 from sensorgrid.session import scratch_path
 from sensorgrid.sources.tables import read_table
 
@@ -161,3 +162,18 @@ def perplexity_scores(spark: SparkSession, root: str) -> DataFrame:
     documents = perplexity.numbered_blocks(read_table(spark, root, "documents"))
     good = read_table(spark, root, "labels").where("quality = 1 AND toxic = 0")
     return perplexity.score_documents(documents, good)
+
+
+def similar_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's group of texts that share nine tenths of their word shingles."""
+    return jaccard.similar_groups(read_table(spark, root, "documents"))
+
+
+def aligned_tokenizers(spark: SparkSession, root: str) -> DataFrame:
+    """How the tokens of two tokenizers match in every document."""
+    return alignment.align_tokens(read_table(spark, root, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """The main components of every embedding vector, uncorrelated and with variance one."""
+    return whitening.whiten(read_table(spark, root, "embeddings"))
