@@ -33,9 +33,9 @@ from sensorgrid.session import scratch_path
 
 BYTE_VOCABULARY, PIECE_VOCABULARY = "byte_bpe_50k.json", "piece_bpe_32k.model"
 # Bytes of text that are aligned together.
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 16 << 20
 # Parts of texts are handed to the tokenizers in runs of about so many characters.
-RUN_CHARACTERS = 1 << 14
+RUN_CHARACTERS = 1 << 16
 # A part starts at a blank that follows other text, and holds later blanks only after white space.
 PART = re.compile(r" (?:[^ ]++|(?<=\s) )*+")
 # Two token ids in one number.
@@ -71,6 +71,10 @@ class TokenizerPair:
         for i in range(self.b.vocab_size()):
             piece = self.b.id_to_piece(i)
             self.bytes_b[i] = bytes([int(piece[1:-1], 16)]) if self.b.is_byte(i) else piece.replace("▁", " ").encode()
+        self.lengths_a, self.lengths_b = (
+            np.array([len(token_bytes.get(i, b"")) for i in range(max(token_bytes) + 1)])
+            for token_bytes in (self.bytes_a, self.bytes_b)
+        )
         if any(re.search(rb"[^ ] ", token) for token in self.bytes_b.values()):
             raise ValueError("a piece goes on over a blank after other text")
 
@@ -85,84 +89,87 @@ class TokenizerPair:
             yield (a, b) if same else None
 
 
-def ends(ids: list[int], token_bytes: dict[int, bytes]) -> dict[int, int]:
+def ends(ids: list[int], lengths: np.ndarray) -> dict[int, int]:
     """From the byte where each token ends to the index after it."""
-    at = np.cumsum([len(token_bytes[i]) for i in ids]).tolist()
-    return dict(zip(at, range(1, len(at) + 1)))
+    return dict(zip(np.cumsum(lengths[ids]).tolist(), range(1, len(ids) + 1)))
 
 
-def linked(a: list[int], b: list[int], bytes_a: dict[int, bytes], bytes_b: dict[int, bytes]) -> list[tuple[int, int]]:
-    """The pairs of a group's tokens whose bytes overlap."""
-    if len(a) == 1 or len(b) == 1:
-        return [(i, j) for i in a for j in b]
+def linked(a: tuple[int, ...], b: tuple[int, ...], pair: TokenizerPair) -> list[int]:
+    """The pairs of a group's tokens whose bytes overlap, two ids in one number."""
     pairs, at_a, at_b = [], 0, 0
-    end_a, end_b = len(bytes_a[a[0]]), len(bytes_b[b[0]])
+    end_a, end_b = pair.lengths_a[a[0]], pair.lengths_b[b[0]]
     while True:
-        pairs.append((a[at_a], b[at_b]))
+        pairs.append((a[at_a] << ID_BITS) | b[at_b])
         if end_a == end_b:
             # Only the group's last tokens end together.
             return pairs
         if end_a < end_b:
             at_a += 1
-            end_a += len(bytes_a[a[at_a]])
+            end_a += pair.lengths_a[a[at_a]]
         else:
             at_b += 1
-            end_b += len(bytes_b[b[at_b]])
-
-
-def groups(a: list[int], b: list[int], pair: TokenizerPair) -> Iterator[tuple[int, list[int], list[int]]]:
-    """The end byte and both id lists of every group, cut at the common ends of two token lists."""
-    ends_a, ends_b = ends(a, pair.bytes_a), ends(b, pair.bytes_b)
-    from_a = from_b = 0
-    for end in sorted(ends_a.keys() & ends_b.keys()):
-        to_a, to_b = ends_a[end], ends_b[end]
-        yield end, a[from_a:to_a], b[from_b:to_b]
-        from_a, from_b = to_a, to_b
-
-
-class Alignments:
-    """Aligned parts of texts: numbers and written groups per part, and the links of all parts in a row."""
-
-    def __init__(self, parts: list[str], pair: TokenizerPair):
-        self.numbers = np.zeros((len(parts), 3), dtype=np.int64)
-        self.written: list[str | None] = [None] * len(parts)
-        links: list[list[int]] = [[] for _ in parts]
-        for members, run in self.runs(parts):
-            encoded = next(pair.encode([run]))
-            if encoded is None and len(members) > 1:
-                alone = [([i], e) for i, e in zip(members, pair.encode([parts[i] for i in members]))]
-            else:
-                alone = [(members, encoded)]
-            for chosen, ids in alone:
-                if ids is not None:
-                    self.add(chosen, parts, ids, pair, links)
-        self.link_count = np.fromiter(map(len, links), dtype=np.int64, count=len(links))
-        self.links = np.fromiter(chain.from_iterable(links), dtype=np.int64, count=self.link_count.sum())
-
-    @staticmethod
-    def runs(parts: list[str]) -> Iterator[tuple[list[int], str]]:
-        """Parts joined to longer texts; one that ends with white space ends its text, as it did in the document."""
-        members, size = [], 0
-        for i, part in enumerate(parts):
-            members.append(i)
-            size += len(part)
-            if size >= RUN_CHARACTERS or part[-1].isspace() or i == len(parts) - 1:
-                yield members, "".join([parts[m] for m in members])
-                members, size = [], 0
-
-    def add(self, members: list[int], parts: list[str], ids: tuple, pair: TokenizerPair, links: list[list[int]]) -> None:
-        borders = np.cumsum([len(parts[m].encode()) for m in members]).tolist()
-        at, n_a, n_b, own, written = 0, 0, 0, links[members[0]], []
-        for end, a, b in groups(*ids, pair):
-            n_a, n_b = n_a + len(a), n_b + len(b)
-            written.append(f"{','.join(map(str, a))}|{','.join(map(str, b))}")
-            own += [(i << ID_BITS) | j for i, j in linked(a, b, pair.bytes_a, pair.bytes_b)]
-            if end == borders[at]:
-                self.numbers[members[at]] = n_a, n_b, len(written)
-                self.written[members[at]] = ";".join(written)
-                at += 1
-                if at < len(members):
-                    n_a, n_b, own, written = 0, 0, links[members[at]], []
+            end_b += pair.lengths_b[b[at_b]]
+
+
+class Lists:
+    """Many short lists of numbers in one array."""
+
+    def __init__(self, count: np.ndarray, values: np.ndarray):
+        self.count, self.values = count, values
+        self.first = np.cumsum(count) - count
+
+    def chain(self, chosen: np.ndarray) -> np.ndarray:
+        """The chosen lists one after the other."""
+        n = self.count[chosen]
+        return self.values[np.arange(n.sum()) + np.repeat(self.first[chosen] - (np.cumsum(n) - n), n)]
+
+    def sums(self, weights: np.ndarray) -> np.ndarray:
+        """The sum of the weights that each list's numbers point to."""
+        total = np.concatenate([[0], np.cumsum(weights[self.values])])
+        return total[self.first + self.count] - total[self.first]
+
+
+def runs(parts: list[str]) -> Iterator[tuple[slice, str]]:
+    """Parts joined to longer texts; one that ends with white space ends its text, as it did in the document."""
+    begin, size = 0, 0
+    for end, part in enumerate(parts, 1):
+        size += len(part)
+        if size >= RUN_CHARACTERS or part[-1].isspace() or end == len(parts):
+            yield slice(begin, end), "".join(parts[begin:end])
+            begin, size = end, 0
+
+
+def group_parts(parts: list[str], pair: TokenizerPair) -> tuple[list[tuple], Lists]:
+    """The different groups ``(ids of A, ids of B)`` of all parts, and the numbers of each part's groups.
+
+    Parts that their tokens don't restore have no groups.
+    """
+    longer: dict[tuple, int] = {}
+    count, found = np.zeros(len(parts), dtype=np.int64), [np.zeros(0, dtype=np.int64)]
+    for run, text in runs(parts):
+        encoded = [(run, *pair.encode([text]))]
+        if encoded[0][1] is None:
+            alone = range(run.start, run.stop)
+            encoded = [(slice(i, i + 1), ids) for i, ids in zip(alone, pair.encode(parts[run]))]
+        for members, ids in encoded:
+            if ids is None:
+                continue
+            a, b = ids
+            ends_a, ends_b = ends(a, pair.lengths_a), ends(b, pair.lengths_b)
+            common = sorted(ends_a.keys() & ends_b.keys())
+            cut_a, cut_b = ([0, *map(of.get, common)] for of in (ends_a, ends_b))
+            # Most groups hold one token of each side and are named by their ids, the others by negative numbers.
+            named = (np.array(a)[cut_a[:-1]] << ID_BITS) | np.array(b)[cut_b[:-1]]
+            for g in np.flatnonzero((np.diff(cut_a) > 1) | (np.diff(cut_b) > 1)).tolist():
+                group = tuple(a[cut_a[g] : cut_a[g + 1]]), tuple(b[cut_b[g] : cut_b[g + 1]])
+                named[g] = -1 - longer.setdefault(group, len(longer))
+            found.append(named)
+            borders = np.cumsum([len(part.encode()) for part in parts[members]])
+            count[members] = np.diff(np.searchsorted(common, borders, side="right"), prepend=0)
+    names, groups = np.unique(np.concatenate(found), return_inverse=True)
+    longer_groups, low = list(longer), (1 << ID_BITS) - 1
+    spelled = [((n >> ID_BITS,), (n & low,)) if n >= 0 else longer_groups[-1 - n] for n in names.tolist()]
+    return spelled, Lists(count, groups)
 
 
 def align_slice(texts: list[str | None], pair: TokenizerPair) -> tuple[list[tuple], np.ndarray, np.ndarray]:
@@ -170,23 +177,29 @@ def align_slice(texts: list[str | None], pair: TokenizerPair) -> tuple[list[tupl
 
     A text's links are given by their places in the list of pairs, as packed by ``pack_links``.
     """
-    cut = [PART.findall(" " + text) if text else [] for text in texts]
     places: dict[str, int] = {}
-    codes = [np.array([places.setdefault(part, len(places)) for part in parts], dtype=np.int64) for parts in cut]
-    found = Alignments(list(places), pair)
-    pairs, link_codes = np.unique(found.links, return_inverse=True)
-    first = np.cumsum(found.link_count) - found.link_count
+    cut = [
+        np.array([places.setdefault(part, len(places)) for part in PART.findall(" " + text)]) if text else None
+        for text in texts
+    ]
+    groups, of_part = group_parts(list(places), pair)
+    count = lambda lists: np.fromiter(map(len, lists), dtype=np.int64, count=len(lists))
+    numbers = [of_part.sums(count([group[side] for group in groups])) for side in (0, 1)] + [of_part.count]
+    written = [f"{','.join(map(str, a))}|{','.join(map(str, b))}" for a, b in groups]
+    at = of_part.values.tolist()
+    spelled = [";".join([written[g] for g in at[i : i + n]]) for i, n in zip(of_part.first.tolist(), of_part.count.tolist())]
+    links = [linked(a, b, pair) for a, b in groups]
+    pairs, link_places = np.unique(np.array(list(chain.from_iterable(links)), dtype=np.int64), return_inverse=True)
+    of_group = Lists(count(links), link_places)
     holders, rows = np.zeros(len(pairs), dtype=np.int64), []
-    for own in codes:
-        written = [found.written[i] for i in own.tolist()]
-        if not written or None in written:
-            rows.append((0, 0, 0, 0, "", pack_links(np.zeros(0, dtype=np.int64))))
+    for parts in cut:
+        if parts is None or not of_part.count[parts].all():
+            rows.append((0, 0, 0, 0, "", pack_links(pairs[:0])))
             continue
-        n = found.link_count[own]
-        links = np.sort(link_codes[np.arange(n.sum()) + np.repeat(first[own] - (np.cumsum(n) - n), n)])
-        holders[links[np.flatnonzero(np.diff(links, prepend=-1))]] += 1
-        digest = hashlib.sha256(";".join(written).encode()).hexdigest()
-        rows.append((*found.numbers[own].sum(axis=0).tolist(), len(links), digest, pack_links(links)))
+        linked_places = np.sort(of_group.chain(of_part.chain(parts)))
+        holders[linked_places[np.flatnonzero(np.diff(linked_places, prepend=-1))]] += 1
+        digest = hashlib.sha256(";".join([spelled[i] for i in parts.tolist()]).encode()).hexdigest()
+        rows.append((*[int(n[parts].sum()) for n in numbers], len(linked_places), digest, pack_links(linked_places)))
     return rows, pairs, holders
 
 

@@ -64,7 +64,8 @@ def shingle_set(words: np.ndarray, width: int = SHINGLE_WORDS) -> np.ndarray:
 
 def shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
     """The shingle set of every text, with A-Z in lower case."""
-    tidy = pc.ascii_trim_whitespace(pc.ascii_lower(texts.cast(pa.large_string()).fill_null("")))
+    # Trimming comes first: ascii_lower gives broken text for a slice of an array.
+    tidy = pc.ascii_lower(pc.ascii_trim_whitespace(texts.cast(pa.large_string()).fill_null("")))
     split = pc.ascii_split_whitespace(tidy)
     words = split.flatten().dictionary_encode()
     hashes = np.fromiter((xxhash.xxh64_intdigest(w) for w in words.dictionary.to_pylist()), dtype=np.uint64)

@@ -1,6 +1,8 @@
 import random
 
-from sensorgrid.llm.jaccard import similar_groups
+import pyarrow as pa
+
+from sensorgrid.llm.jaccard import shingle_sets, similar_groups
 
 
 def plain_set(text):
@@ -65,3 +67,9 @@ def test_repeated_rows_long_texts_and_empty_tables(documents):
     got = sorted((r.doc_id, r.component_id) for r in similar_groups(documents(rows)).collect())
     assert got == [(3, 3), (3, 3), (5, 3), (7, 7), (9, 9), (9, 9)]
     assert similar_groups(documents([])).count() == 0
+
+
+def test_a_slice_of_texts_has_the_sets_of_its_texts():
+    texts = pa.array([f"É {i} word é {i}  wörd" * (i % 9) for i in range(200)])
+    whole = list(shingle_sets(texts))
+    assert all((a == b).all() for a, b in zip(shingle_sets(texts.slice(50, 100)), whole[50:150], strict=True))
