@@ -498,14 +498,9 @@ def comparison_grid(spark: SparkSession, root: str) -> DataFrame:
 
 
 def score_sequences(spark: SparkSession, root: str) -> DataFrame:
-    """Score the sequences of every recording with a convolutional scorer fitted on training folds."""
-    m = _with_folds(spark, root)
-    cols = X.feature_columns(_matrix(spark, root))
-    model = SQ.centroid_scorer(m.where("fold != 0"), cols)
-    scored = SQ.score_sequences(X.build_sequences(_matrix(spark, root)), model)
-    folds = m.groupBy("recording_id").agg(F.min("fold").alias("fold"))
-    split = F.when(F.col("fold") == 0, F.lit("test")).otherwise(F.lit("train"))
-    return scored.join(folds, "recording_id").select("recording_id", "seq_id", split.alias("split"), "label", "predicted", "probability")
+    """The activity in every window sequence, by the stored recurrent model."""
+    model = SQ.load_lstm(read_table(spark, root, "sequence_model"), sorted(S.LABELS))
+    return SQ.score_sequences(X.build_sequences(_matrix(spark, root)), model)
 
 
 PREPROCESSING_TRIALS = 4
