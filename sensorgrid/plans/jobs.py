@@ -17,7 +17,7 @@ import os
 from dataclasses import asdict, dataclass, field
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
 
@@ -32,6 +32,7 @@ from sensorgrid.operators import profile as P
 from sensorgrid.operators import splits as SP
 from sensorgrid.operators.windows import WindowConfig
 from sensorgrid.sources import files as S
+from sensorgrid.sources.csv_files import export_tables
 
 GRID_OUT = ["recording_id", "sensor", "channel", "idx", "value", "subject", "label"]
 LONG_OUT = ["recording_id", "window_id", "subject", "label", "feature", "value"]
@@ -86,6 +87,14 @@ def ingest(tables: dict[str, DataFrame], out_dir: str) -> DataFrame:
     return stored
 
 
+def ingest_csv_tree(spark: SparkSession, root: str, catalog: DataFrame, out_dir: str) -> DataFrame:
+    """A folder tree of raw CSV exports to the same stored outputs as ``ingest``, and the file ``listing``.
+
+    Lines of a file that are equal in all columns count once.  Fails when ``root`` is missing or no recording is loaded.
+    """
+    return ingest(export_tables(spark, root, catalog, os.path.join(out_dir, "listing")), out_dir)
+
+
 # -- profiling -----------------------------------------------------------------
 
 
