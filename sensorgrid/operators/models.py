@@ -126,10 +126,12 @@ def _forest(s: ForestSettings) -> Forest:
 
 
 def fit_forest(train: DataFrame, cols: list[str], codes: DataFrame, s: ForestSettings = ForestSettings(), weight: str | None = None):
-    rf = _forest(s)
-    if weight:
-        rf = rf.setWeightCol(weight)
-    return rf.fit(_assemble(train, cols, codes, (weight,) if weight else ()))
+    return fit_forest_on_vectors(_assemble(train, cols, codes, (weight,) if weight else ()), s, weight)
+
+
+def fit_forest_on_vectors(train_vec: DataFrame, s: ForestSettings = ForestSettings(), weight: str | None = None):
+    forest = _forest(s)
+    return (forest.setWeightCol(weight) if weight else forest).fit(train_vec)
 
 
 def forest_on_vectors(train_vec: DataFrame, test_vec: DataFrame, codes: DataFrame, s: ForestSettings = ForestSettings()):
