@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sensorgrid.sources.files import LOAD_READINGS_SQL, choose_sensor_files, require_loaded, unpivot_values
+from sensorgrid.sources.files import LOAD_READINGS_SQL, loaded_files, unpivot_values
 from sensorgrid.sources.tables import READING_LAYOUTS, catalog_rows
 
 STEP_US = 100_000  # grid step of 100 ms in microseconds
@@ -49,8 +49,7 @@ def _bucket_means(readings: DataFrame, chosen: DataFrame, value_cols: list[str],
 def resample_readings(tables: dict[str, DataFrame], step_us: int = STEP_US, partitions: int | None = None, chosen: DataFrame | None = None) -> DataFrame:
     """Mean of each channel per recording and time bucket; all-null buckets are absent."""
     if chosen is None:
-        chosen = choose_sensor_files(tables["sensor_files"], tables["sensor_catalog"], tables["recordings"])
-        require_loaded(chosen)
+        chosen = loaded_files(tables)
     parts = []
     for name, cols in READING_LAYOUTS.items():
         wide = _bucket_means(tables[name], chosen, cols, step_us, partitions)
@@ -123,8 +122,7 @@ def build_grid(tables: dict[str, DataFrame], step_us: int = STEP_US, chunk_steps
     lineage so later operators (which read the grid several times) never
     rescan the raw readings, and a lost executor recomputes from the stored copy.
     """
-    chosen = choose_sensor_files(tables["sensor_files"], tables["sensor_catalog"], tables["recordings"]).checkpoint()
-    require_loaded(chosen)
+    chosen = loaded_files(tables)
     resampled = resample_readings(tables, step_us, chosen=chosen).checkpoint()
     return synchronise(resampled, chunk_steps).checkpoint()
 

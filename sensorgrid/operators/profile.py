@@ -22,14 +22,17 @@ def exact_quantiles(values: DataFrame, keys: list[str], probs: list[float], part
     """Quantiles by linear interpolation between order statistics, per key.
 
     ``values`` has the key columns and a non-null ``value``.  Returns
-    ``<keys>, p, q, count``.  Cost: one range shuffle of the values.
+    ``<keys>, p, q, count``.  Cost: one range shuffle of the values.  Equal values
+    are ordered at random, so that many of them spread over several tasks.
     """
     n_parts = partitions or int(values.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     v = values.select(*keys, "value").where(F.col("value").isNotNull())
     # Stored once: partition ids and row ids must be identical for the counts and the ranks
     # (both read it), and the range sort then runs only once.
     ranked = (
-        v.repartitionByRange(n_parts, *keys, "value")
+        v.withColumn("_tie", F.rand(0))
+        .repartitionByRange(n_parts, *keys, "value", "_tie")
+        .drop("_tie")
         .sortWithinPartitions(*keys, "value")
         .withColumn("_pid", F.spark_partition_id())
         .withColumn("_id", F.monotonically_increasing_id())

@@ -218,7 +218,7 @@ def approx_channel_quantiles(spark: SparkSession, root: str) -> DataFrame:
 def file_summary(spark: SparkSession, root: str) -> DataFrame:
     checkpoint_root(spark)
     t = raw_tables(spark, root)
-    chosen = S.choose_sensor_files(t["sensor_files"], t["sensor_catalog"], t["recordings"])
+    chosen = S.choose_sensor_files(t["sensor_files"], t["sensor_catalog"], t["recordings"]).checkpoint()
     parts = [P.file_summary(S.chosen_file_rows(t[name], chosen), cols) for name, cols in READING_LAYOUTS.items()]
     out = parts[0]
     for p in parts[1:]:

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sensorgrid.session import checkpoint_root
 from sensorgrid.sources.tables import READING_LAYOUTS, catalog_rows
 
 LABELS = ["SILENCE", "SOFT", "HARD"]  # class names, in the order they are searched for
@@ -122,10 +123,8 @@ def reading_rows(readings: DataFrame, chosen: DataFrame, value_cols: list[str])
     Exact repeated rows count once.  Adds ``recording_id``, ``sensor`` and
     ``t_us`` (elapsed microseconds, rounded half away from zero).
     """
-    rows = readings.where(F.col("seconds_elapsed").isNotNull())
-    # Rows of other files go before the shuffle that finds repeated rows.
-    rows = rows.join(chosen.select("file_id", "recording_id", "sensor"), "file_id").dropDuplicates(readings.columns)
-    return rows.select(
+    rows = distinct_rows(readings.where(F.col("seconds_elapsed").isNotNull()), chosen)
+    return rows.join(chosen.select("file_id", "recording_id", "sensor"), "file_id").select(
         "recording_id",
         "sensor",
         "file_id",
@@ -134,9 +133,18 @@ def reading_rows(readings: DataFrame, chosen: DataFrame, value_cols: list[str])
     )
 
 
+def distinct_rows(readings: DataFrame, chosen: DataFrame) -> DataFrame:
+    """Distinct reading rows of the chosen files.
+
+    Rows of other files go before the shuffle that finds repeated rows.  Text columns are added only after it, because
+    Spark sorts instead of hashing when an aggregate has to carry them.
+    """
+    return readings.join(chosen.select("file_id"), "file_id", "left_semi").distinct()
+
+
 def chosen_file_rows(readings: DataFrame, chosen: DataFrame) -> DataFrame:
     """Distinct reading rows of the chosen files, tagged with their sensor."""
-    return readings.join(chosen.select("file_id", "sensor"), "file_id").dropDuplicates(readings.columns)
+    return distinct_rows(readings, chosen).join(chosen.select("file_id", "sensor"), "file_id")
 
 
 def unpivot_values(wide: DataFrame, ids: list[str], value_cols: list[str]) -> DataFrame:
@@ -151,10 +159,17 @@ def require_loaded(chosen: DataFrame) -> None:
         raise ValueError("no recording is loaded: no labelled recording has a valid sensor file")
 
 
+def loaded_files(tables: dict[str, DataFrame]) -> DataFrame:
+    """The files of ``choose_sensor_files``, chosen once for all reading tables; fails when there are none."""
+    checkpoint_root(tables["sensor_files"].sparkSession)
+    chosen = choose_sensor_files(tables["sensor_files"], tables["sensor_catalog"], tables["recordings"]).checkpoint()
+    require_loaded(chosen)
+    return chosen
+
+
 def load_readings(tables: dict[str, DataFrame]) -> DataFrame:
     """Long table ``recording_id, sensor, channel, t_us, value`` of all chosen files."""
-    chosen = choose_sensor_files(tables["sensor_files"], tables["sensor_catalog"], tables["recordings"])
-    require_loaded(chosen)
+    chosen = loaded_files(tables)
     parts = []
     for name, cols in READING_LAYOUTS.items():
         rows = reading_rows(tables[name], chosen, cols)

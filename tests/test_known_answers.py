@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from sensorgrid.functions import features as FF
 from sensorgrid.functions.filters import savgol_projection
 from sensorgrid.operators import clean
+from sensorgrid.operators.profile import exact_quantiles
 
 
 def _features(spark, x):
@@ -177,3 +178,11 @@ def test_sequence_windows_are_shifted_inside_the_segment(spark):
         lengths = W.context_lengths(seg, sens, ["recording_id"], W.WindowConfig())
         ctx = W.context_windows(lengths, ["recording_id"], 23, 11).orderBy("window_id").collect()
         assert [r["start_idx"] for r in ctx] == starts and all(r["length"] == length for r in ctx)
+
+
+def test_quantiles_are_right_where_many_values_are_equal(spark):
+    rows = [("constant", 5.0)] * 4000 + [("mixed", float(i % 10)) for i in range(1000)]
+    values = spark.createDataFrame(rows, "channel string, value double")
+    got = {(r.channel, r.p): (r.q, r["count"]) for r in exact_quantiles(values, ["channel"], [0.0, 0.25, 0.5, 1.0], 8).collect()}
+    assert {got["constant", p] for p in (0.0, 0.25, 0.5, 1.0)} == {(5.0, 4000)}
+    assert [got["mixed", p][0] for p in (0.0, 0.25, 0.5, 1.0)] == [0.0, 2.0, 4.5, 9.0]
