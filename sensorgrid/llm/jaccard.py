@@ -157,7 +157,7 @@ def similar_groups(documents: DataFrame, least_shared: int = LEAST_SHARED) -> Da
     """``n_shingles`` and ``component_id`` of every row of ``doc_id, text``.
 
     ``component_id`` is the smallest ``doc_id`` that chains of links lead to.  Texts that are null or have no words are
-    linked with nothing, not even each other.  Every row is kept, repeated ones too, and an empty table gives an empty
+    linked with nothing, not even each other.  ``doc_id`` must name one text.  Every row is kept, repeated ones too, and an empty table gives an empty
     result.
     """
     spark = documents.sparkSession
@@ -167,20 +167,19 @@ def similar_groups(documents: DataFrame, least_shared: int = LEAST_SHARED) -> Da
         frame.write.parquet(path)
         return spark.read.parquet(path)
 
-    sketches = stored(set_sketches(documents, least_shared), "set-sketches")
-    distinct = sketches.where("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("node"), F.count("*").alias("copies"))
+    # Tables that are stored before a join have a known size, so Spark broadcasts the small ones only.
+    stored_sketches = stored(set_sketches(documents, least_shared), "set-sketches")
+    sketches = stored_sketches.where("n_shingles > 0")
+    distinct = sketches.groupBy("digest").agg(F.min("doc_id").alias("node"), F.count("*").alias("copies"))
     distinct = stored(distinct, "distinct-sets")
-
-    # One row per distinct set and key; a repeated row adds nothing new.
-    first = distinct.select("digest", F.col("node").alias("doc_id"))
-    placed = sketches.join(first, ["digest", "doc_id"], "left_semi")
-    placed = placed.select(F.col("doc_id").alias("node"), F.col("n_shingles").alias("n"), F.explode("keys").alias("key"))
+    copies = sketches.join(distinct.where("copies > 1"), "digest").where("doc_id != node").select("doc_id")
+    placed = sketches.join(stored(copies, "copies"), "doc_id", "left_anti")
+    placed = placed.select(F.col("doc_id").alias("node"), F.explode("keys").alias("key"))
     hosts = placed.groupBy("key").agg(F.min("node").alias("host"), F.max("node").alias("last")).where("host < last")
-    meetings = stored(placed.join(hosts.select("key", "host"), "key"), "meetings")
+    meetings = stored(placed.join(stored(hosts.select("key", "host"), "hosts"), "key"), "meetings")
+    present = stored(meetings.select(F.col("node").alias("doc_id")).distinct(), "present")
+    sets = stored(element_sets(documents.join(present, "doc_id", "left_semi")), "element-sets")
 
-    sizes_fit = 100 * F.least("n", "m") >= least_shared * F.greatest("n", "m")
-    sets = meetings.select(F.col("node").alias("doc_id")).distinct()
-    sets = stored(element_sets(documents.join(sets, "doc_id", "left_semi")).dropDuplicates(["node"]), "element-sets")
     with_host = meetings.where("host < node").select(F.col("host").alias("a"), F.col("node").alias("b")).distinct()
     links = stored(similar(with_host, sets, least_shared), "host-links")
     roots = connected(links)
@@ -190,15 +189,14 @@ def similar_groups(documents: DataFrame, least_shared: int = LEAST_SHARED) -> Da
     host_roots = roots.select(F.col("node").alias("host"), F.col("root").alias("host_root"))
     grouped = grouped.join(host_roots, "host", "left").withColumn("host_root", F.coalesce("host_root", "host"))
     grouped = stored(grouped, "grouped-meetings")
-    apart = grouped.where("root != host_root").select("key", "node", "n", "root")
+    apart = grouped.where("root != host_root").select("key", "node", "root")
     others = grouped.select(
         "key",
         F.col("node").alias("other"),
-        F.col("n").alias("m"),
         F.col("root").alias("other_root"),
         (F.col("root") != F.col("host_root")).alias("other_apart"),
     )
-    met = apart.join(others, "key").where((F.col("root") != F.col("other_root")) & sizes_fit)
+    met = apart.join(others, "key").where("root != other_root")
     met = met.where(~F.col("other_apart") | (F.col("node") < F.col("other")))
     pairs = met.select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct()
     pairs = pairs.join(with_host, ["a", "b"], "left_anti")
@@ -207,4 +205,5 @@ def similar_groups(documents: DataFrame, least_shared: int = LEAST_SHARED) -> Da
 
     groups = distinct.join(roots, "node", "left").where("copies > 1 OR root IS NOT NULL")
     groups = groups.select("digest", F.coalesce("root", "node").alias("root"))
-    return sketches.join(groups, "digest", "left").select("doc_id", "n_shingles", F.coalesce("root", "doc_id").alias("component_id"))
+    described = stored_sketches.join(groups, "digest", "left")
+    return described.select("doc_id", "n_shingles", F.coalesce("root", "doc_id").alias("component_id"))

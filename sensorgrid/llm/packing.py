@@ -13,6 +13,7 @@ sequences against packing everything at once, and no task grows with the data.
 from __future__ import annotations
 
 import os
+import unicodedata
 from collections.abc import Iterator
 from itertools import chain
 
@@ -25,8 +26,8 @@ from pyspark.sql import functions as F
 SEQUENCE_TOKENS = 2048
 END_TOKEN = 0
 GROUP_PIECES = 50_000
-# The tokenizer's results are bulky, so they are taken over in portions.
-WORDS_AT_ONCE = 20_000
+WORDS_PER_CALL = 500
+WORD_END = "</w>"
 VOCABULARY = "word_bpe_49k.json"
 
 
@@ -34,6 +35,43 @@ def tokenizer_path() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
 
 
+def token_bytes(tokenizer) -> np.ndarray:
+    """How many bytes of a text in lower case each token covers; a vocabulary entry has one letter per byte."""
+    vocabulary = tokenizer.get_vocab()
+    lengths = np.zeros(max(vocabulary.values()) + 1, dtype=np.int64)
+    for token, i in vocabulary.items():
+        lengths[i] = len(token.removesuffix(WORD_END))
+    return lengths
+
+
+def normal_bytes(word: str) -> int:
+    """The length of a word as the tokenizer sees it."""
+    return len(word) if word.isascii() else len(unicodedata.normalize("NFC", word).lower().encode())
+
+
+def encode_words(words: list[str], tokenizer) -> tuple[np.ndarray, np.ndarray]:
+    """How many tokens each word has, and the ids of all words in a row.
+
+    Many words are encoded per call, and the bytes that their tokens cover tell where each word ends.
+    """
+    covered = token_bytes(tokenizer)
+    lengths, ids = [np.zeros(0, np.int64)], [np.zeros(0, "<u4")]
+    for begin in range(0, len(words), WORDS_PER_CALL):
+        run = words[begin : begin + WORDS_PER_CALL]
+        joined = np.array(tokenizer.encode(" ".join(run), add_special_tokens=False).ids, dtype="<u4")
+        ends, borders = np.cumsum(covered[joined]), np.cumsum([normal_bytes(word) for word in run])
+        after = np.searchsorted(ends, borders, side="right")
+        if np.array_equal(np.concatenate([[0], ends])[after], borders):
+            lengths.append(np.diff(after, prepend=0))
+            ids.append(joined)
+        else:
+            # A word was changed in another way, so each gets a call of its own.
+            alone = [e.ids for e in tokenizer.encode_batch_fast(run, add_special_tokens=False)]
+            lengths.append(np.fromiter(map(len, alone), dtype=np.int64, count=len(alone)))
+            ids.append(np.fromiter(chain.from_iterable(alone), dtype="<u4"))
+    return np.concatenate(lengths), np.concatenate(ids)
+
+
 def encode_texts(texts: pa.Array, tokenizer) -> Iterator[np.ndarray]:
     """Token ids of every text.
 
@@ -42,14 +80,7 @@ def encode_texts(texts: pa.Array, tokenizer) -> Iterator[np.ndarray]:
     """
     split = pc.ascii_split_whitespace(texts.cast(pa.large_string()).fill_null(""))
     words = split.flatten().dictionary_encode()
-    lengths, ids = [], []
-    for begin in range(0, len(words.dictionary), WORDS_AT_ONCE):
-        part = words.dictionary.slice(begin, WORDS_AT_ONCE).to_pylist()
-        encoded = [e.ids for e in tokenizer.encode_batch_fast(part, add_special_tokens=False)]
-        lengths.append(np.fromiter(map(len, encoded), dtype=np.int64, count=len(encoded)))
-        ids.append(np.fromiter(chain.from_iterable(encoded), dtype="<u4"))
-    lengths = np.concatenate(lengths or [np.zeros(0, np.int64)])
-    ids = np.concatenate(ids or [np.zeros(0, "<u4")])
+    lengths, ids = encode_words(words.dictionary.to_pylist(), tokenizer)
     first = np.cumsum(lengths) - lengths
     codes, offsets = words.indices.to_numpy(), split.offsets.to_numpy()
     for begin, end in zip(offsets[:-1], offsets[1:]):

@@ -106,31 +106,62 @@ def pools() -> list[Column]:
     return [F.struct(F.lit(width).alias("width"), *[part(g, held) for g in GROUP]) for width, held in enumerate(keys)]
 
 
-def estimates(rows: DataFrame) -> DataFrame:
-    """Centre ``m0..`` and Cholesky factor ``l00..`` of the covariance of ``x0..``, one row per ``pool``."""
+def moments() -> dict[str, Column]:
+    """What the estimates need of a set of documents: numbers that can be added up."""
+    x = [F.col(f"x{i}") for i in range(len(LEAST_SPREAD))]
+    products = {f"p{i}{j}": x[i] * x[j] for i in range(len(x)) for j in range(i + 1)}
+    return {"n": F.lit(1), **{f"s{i}": x[i] for i in range(len(x))}, **products}
+
+
+def estimates(sums: DataFrame) -> DataFrame:
+    """``centre``, ``scales`` and ``volume`` of every ``pool`` from its summed ``moments``.
+
+    ``scales`` is the inverse Cholesky factor of the covariance, row by row, and ``volume`` half the logarithm of its
+    determinant.  Both come from eliminating the entries below the diagonal in the covariance beside a unit matrix.
+    """
     k = len(LEAST_SPREAD)
-    x = [F.col(f"x{i}") for i in range(k)]
-    sums = [F.avg(x[i]).alias(f"m{i}") for i in range(k)]
-    sums += [F.covar_pop(x[i], x[j]).alias(f"c{i}{j}") for i in range(k) for j in range(i + 1)]
-    found = rows.groupBy("pool").agg(F.count("*").alias("n"), *sums)
-    for i in range(k):
-        for j in range(i + 1):
-            value = F.col(f"c{i}{j}") + (LEAST_SPREAD[i] ** 2 if i == j else 0)
-            for h in range(j):
-                value = value - F.col(f"l{i}{h}") * F.col(f"l{j}{h}")
-            found = found.withColumn(f"l{i}{j}", F.sqrt(value) if i == j else value / F.col(f"l{j}{j}"))
-    return found.drop(*[f"c{i}{j}" for i in range(k) for j in range(i + 1)])
-
-
-def narrowed(found: DataFrame, nearer: DataFrame) -> DataFrame:
-    """Take the estimates ``nearer`` for the pools where their volume is smaller; ``moved`` tells which these are.
-
-    The volume has a lower bound by ``LEAST_SPREAD``, so that every pool settles.
+    mean = [F.col(f"s{i}") / F.col("n") for i in range(k)]
+    covariance = lambda i, j: F.col(f"p{max(i, j)}{min(i, j)}") / F.col("n") - mean[i] * mean[j]
+    rows = {
+        f"r{i}": F.array(
+            *[covariance(i, j) + (LEAST_SPREAD[i] ** 2 if i == j else 0.0) for j in range(k)],
+            *[F.lit(float(i == j)) for j in range(k)],
+        )
+        for i in range(k)
+    }
+    found = sums.select("pool", "n", F.array(*mean).alias("centre"), *[row.alias(name) for name, row in rows.items()])
+    for j in range(k - 1):
+        factor = lambda i: F.get(f"r{i}", F.lit(j)) / F.get(f"r{j}", F.lit(j))
+        reduced = lambda i: F.zip_with(f"r{i}", f"r{j}", lambda a, b: a - b * factor(i))
+        found = found.withColumns({f"r{i}": reduced(i) for i in range(j + 1, k)})
+    pivots = [F.get(f"r{i}", F.lit(i)) for i in range(k)]
+    scaled = [F.transform(F.slice(f"r{i}", k + 1, k), lambda v: v / F.sqrt(pivots[i])) for i in range(k)]
+    volume = sum(F.log(pivot) for pivot in pivots) / 2
+    return found.select("pool", "n", "centre", F.array(*scaled).alias("scales"), volume.alias("volume"))
+
+
+def distance() -> Column:
+    """The squared Mahalanobis distance of ``x0..`` from ``centre``."""
+    off = [F.col(f"x{i}") - F.get("centre", F.lit(i)) for i in range(len(LEAST_SPREAD))]
+    along = lambda i: sum(F.get(F.get("scales", F.lit(i)), F.lit(j)) * off[j] for j in range(i + 1))
+    return sum(F.pow(along(i), F.lit(2.0)) for i in range(len(off)))
+
+
+def nearer_half(placed: DataFrame) -> DataFrame:
+    """The summed ``moments`` of each pool's nearest ``CORE_SHARE`` of documents, and the squared distance ``core`` that holds them.
+
+    ``placed`` has the estimates of a pool beside each of its documents.  Documents are added up by 0.5% steps of
+    distance, so one pass finds the limit and the sums within it.
     """
-    volume = lambda of: sum(F.log(F.col(f"{of}.l{i}{i}")) for i in range(len(LEAST_SPREAD)))
-    named = lambda frame, name: frame.select("pool", F.struct(*nearer.columns).alias(name))
-    both = named(found, "old").join(named(nearer, "new"), "pool").withColumn("moved", volume("new") < volume("old") - SETTLED)
-    return both.select(F.when(F.col("moved"), F.col("new")).otherwise(F.col("old")).alias("best"), "moved").select("best.*", "moved")
+    names = list(moments())
+    step = F.ceil(F.log(F.greatest(distance(), F.lit(1e-6))) / 0.005).alias("step")
+    steps = placed.select("pool", step, *[m.alias(name) for name, m in moments().items()])
+    steps = steps.groupBy("pool", "step").agg(*[F.sum(name).alias(name) for name in names])
+    pool = Window.partitionBy("pool")
+    before = F.sum("n").over(pool.orderBy("step")) - F.col("n")
+    steps = steps.withColumns({"before": before, "all": F.sum("n").over(pool)})
+    inside = steps.where(F.col("before") < F.col("all") * CORE_SHARE).groupBy("pool")
+    return inside.agg(F.exp(F.max("step") * 0.005).alias("core"), *[F.sum(name).alias(name) for name in names])
 
 
 def with_pools(rows: DataFrame, found: DataFrame) -> DataFrame:
@@ -144,31 +175,6 @@ def with_pools(rows: DataFrame, found: DataFrame) -> DataFrame:
     return rows.withColumn("pools", F.filter(F.array(*names), lambda pool: pool.isNotNull())).drop(*names)
 
 
-def with_distance(rows: DataFrame) -> DataFrame:
-    """Add the squared Mahalanobis distance ``d2`` of every row from the centre ``m0..``."""
-    k, squares = len(LEAST_SPREAD), F.lit(0.0)
-    columns = rows.columns
-    for i in range(k):
-        z = F.col(f"x{i}") - F.col(f"m{i}")
-        for j in range(i):
-            z = z - F.col(f"l{i}{j}") * F.col(f"z{j}")
-        rows = rows.withColumn(f"z{i}", z / F.col(f"l{i}{i}"))
-        squares = squares + F.col(f"z{i}") * F.col(f"z{i}")
-    return rows.withColumn("d2", squares).select(*columns, "d2")
-
-
-def core_limits(distances: DataFrame) -> DataFrame:
-    """The squared distance that holds each pool's nearest ``CORE_SHARE``, from counts per 0.5% step of distance."""
-    step = F.ceil(F.log(F.greatest("d2", F.lit(1e-6))) / 0.005)
-    counts = distances.groupBy("pool", step.alias("step")).agg(F.count("*").alias("rows"))
-    so_far = Window.partitionBy("pool").orderBy("step")
-    ranked = counts.withColumn("below", F.sum("rows").over(so_far)).withColumn(
-        "all", F.sum("rows").over(Window.partitionBy("pool"))
-    )
-    inside = ranked.where(F.col("below") >= F.col("all") * CORE_SHARE)
-    return inside.groupBy("pool").agg(F.exp(F.min("step") * 0.005).alias("core"))
-
-
 def judge(statistics: DataFrame) -> DataFrame:
     """Add ``base_failed``, the scaled squared distance ``outlyingness`` and ``kept`` to rows of ``text_statistics``.
 
@@ -178,7 +184,6 @@ def judge(statistics: DataFrame) -> DataFrame:
     spark = statistics.sparkSession
     judged = statistics.withColumn("base_failed", breaks_limits())
     x = [m.alias(f"x{i}") for i, m in enumerate(measures())]
-    candidates = judged.where(~F.col("base_failed")).select(*GROUP, *x)
     measured = [f"x{i}" for i in range(len(x))]
 
     def stored(frame: DataFrame) -> DataFrame:
@@ -186,29 +191,30 @@ def judge(statistics: DataFrame) -> DataFrame:
         frame.write.parquet(path)
         return spark.read.parquet(path)
 
-    def distances(found: DataFrame) -> DataFrame:
-        """Every candidate's distance in each of its pools."""
-        placed = with_pools(candidates, found).select(*measured, F.explode("pools").alias("of")).select(*measured, "of.*")
-        return with_distance(placed)
+    candidates = judged.where(~F.col("base_failed")).select(*GROUP, *x)
+    members = stored(candidates.select(*measured, F.explode(F.array(*pools())).alias("pool")))
+    narrow, wide = F.col("pool.width") == 0, F.col("pool.width") > 0
 
-    def with_core(found: DataFrame) -> DataFrame:
-        return stored(found.join(core_limits(distances(found)), "pool"))
+    def placed(found: DataFrame) -> DataFrame:
+        """Every document beside the estimates of each of its pools."""
+        # There are few languages, and most documents may share one.
+        in_wide = members.where(wide).join(F.broadcast(found.where(wide)), "pool")
+        return members.where(narrow).join(found.where(narrow), "pool").unionByName(in_wide)
 
-    everywhere = candidates.select(*measured, F.explode(F.array(*pools())).alias("pool"))
+    sums = members.groupBy("pool").agg(*[F.sum(m).alias(name) for name, m in moments().items()])
     large_enough = (F.col("n") >= LEAST_DOCUMENTS) | (F.col("pool.width") == len(pools()) - 1)
-    found = with_core(stored(estimates(everywhere).where(large_enough).withColumn("moved", F.lit(True))))
-    settled = []
-    while not found.where("moved").isEmpty():
-        settled.append(found.where(~F.col("moved")))
-        moving = found.where("moved")
-        nearer = estimates(distances(moving).where(F.col("d2") <= F.col("core")))
-        found = with_core(stored(narrowed(moving, nearer)))
-    found = stored(reduce(DataFrame.unionByName, settled, found))
-    narrowest = with_pools(judged.select("*", *x), found).withColumn("of", F.get("pools", F.lit(0)))
-    rated = with_distance(narrowest.select(*judged.columns, *measured, "of.*"))
-    outlyingness = F.col("d2") / F.greatest(F.col("core") / CORE_DISTANCE, F.lit(1.0))
-    return rated.select(
-        *judged.columns,
-        outlyingness.alias("outlyingness"),
-        (~F.col("base_failed") & (outlyingness <= CUTOFF)).alias("kept"),
-    )
+    moving, settled = stored(estimates(sums.where(large_enough))), []
+    while not moving.isEmpty():
+        # The volume has a lower bound by LEAST_SPREAD, so that every pool settles.
+        half = nearer_half(placed(moving))
+        nearer = estimates(half).select("pool", F.struct("n", "centre", "scales", "volume").alias("nearer"))
+        step = stored(moving.join(half.select("pool", "core"), "pool").join(nearer, "pool"))
+        moves = F.col("nearer.volume") < F.col("volume") - SETTLED
+        settled.append(step.where(~moves).drop("nearer"))
+        moving = step.where(moves).select("pool", "nearer.*")
+    empty = moving.withColumn("core", F.lit(0.0))
+    found = stored(reduce(DataFrame.unionByName, settled, empty))
+    rated = with_pools(judged.select("*", *x), found).withColumn("of", F.get("pools", F.lit(0)))
+    rated = rated.select(*judged.columns, *measured, "of.centre", "of.scales", "of.core")
+    rated = rated.select(*judged.columns, (distance() / F.greatest(F.col("core") / CORE_DISTANCE, F.lit(1.0))).alias("outlyingness"))
+    return rated.withColumn("kept", ~F.col("base_failed") & (F.col("outlyingness") <= CUTOFF))

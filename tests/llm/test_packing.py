@@ -6,7 +6,8 @@ from sensorgrid.llm import packing
 
 
 def test_pieces_join_to_the_tokens_of_the_whole_text(documents):
-    rows = [(1, "Hello, World's end!\n\n<|endoftext|> 12 é"), (2, None), (3, ""), (4, "grün  " * 3000), (5, "日本語 テキスト")]
+    rows = [(1, "Hello, World's end!\n\n<|endoftext|> 12 é"), (2, None), (3, ""), (4, "grün  " * 3000), (5, "日本語 テキスト"), (6, "a\x01b \x01 \u0301c 's e\u0301a")]
+    rows += [(7, "\u212a \u0130\u0130 ΟΔΟΣ ẞ <|ENDOFTEXT|> <|startoftext|>x </w> w\u0130")]
     got = packing.token_pieces(documents(rows), sequence=100).orderBy("doc_id", "piece").collect()
     tokenizer = Tokenizer.from_file(packing.tokenizer_path())
     for doc_id, text in rows:
