@@ -10,10 +10,11 @@ sets are respected, without comparing all pairs:
 2. A set's sketch has ``d + 1`` segments of 64 bits.  Every element flips one bit,
    so sketches differ in at most as many bits as the sets in elements.  The
    sketches of linked sets therefore have an equal segment, and meet there.
-3. Sets that meet are compared element by element.
+3. Of sets that meet, those whose short sketches (``SHORT_SKETCH`` segments) differ in too many bits are ruled out, and
+   the others are compared element by element.
 
 Groups need no list of all links.  Everyone who meets in a segment is first
-compared with one of them.  This settles groups of near copies, however large.
+compared with the one of them who meets the most others.  This settles groups of near copies, however large.
 Only sets that are still apart and meet somewhere are then compared in pairs.
 """
 
@@ -25,7 +26,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sensorgrid.llm.simhash import connected
@@ -37,6 +38,7 @@ SHINGLE_WORDS = 3
 LEAST_SHARED = 90
 # A size band spans this much more than the sizes of two linked sets can differ.
 BAND_MARGIN = 1.01
+SHORT_SKETCH = 4
 MIX = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93], dtype=np.uint64)
 
 
@@ -102,26 +104,33 @@ def meeting_keys(elements: np.ndarray, least_shared: int = LEAST_SHARED) -> np.n
         count = segments(band, least_shared)
         # Sets that may not differ at all are equal, and equal sets are merged before.
         if count > 1:
-            place = np.arange(count, dtype=np.uint64) * MIX[1] + np.uint64(band + 1) * MIX[2]
+            place = np.arange(count, dtype=np.uint64) * MIX[1] + np.uint64(band + 1) * MIX[2:3]
             keys.append(scrambled(sketch(elements, count) * MIX[3] + place))
     return np.concatenate(keys or [elements[:0]])
 
 
 def set_sketches(documents: DataFrame, least_shared: int = LEAST_SHARED) -> DataFrame:
-    """``doc_id``, the size ``n_shingles`` and ``digest`` of every text's shingle set, and the ``keys`` where it meets others."""
-    schema = pa.schema({"doc_id": pa.int64(), "n_shingles": pa.int64(), "digest": pa.binary(), "keys": pa.list_(pa.int64())})
+    """``doc_id``, the size ``n_shingles``, ``digest`` and short ``sketch`` of every text's shingle set, and the ``keys`` where it meets others."""
+    numbers = pa.list_(pa.int64())
+    schema = pa.schema(
+        {"doc_id": pa.int64(), "n_shingles": pa.int64(), "digest": pa.binary(), "sketch": numbers, "keys": numbers}
+    )
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches):
-            sizes, digests, keys = [], [], []
+            sizes, digests, sketches, keys = [], [], [], []
             for elements in shingle_sets(part["text"]):
                 sizes.append(len(elements))
                 digests.append(xxhash.xxh3_128_digest(elements.tobytes()))
+                sketches.append(sketch(elements, SHORT_SKETCH).view(np.int64))
                 keys.append(meeting_keys(elements, least_shared).view(np.int64))
-            lists = pa.ListArray.from_arrays(np.cumsum([0, *map(len, keys)], dtype=np.int32), np.concatenate(keys))
-            yield pa.RecordBatch.from_arrays([part["doc_id"], pa.array(sizes), pa.array(digests), lists], schema=schema)
+            lists = [
+                pa.ListArray.from_arrays(np.cumsum([0, *map(len, of)], dtype=np.int32), np.concatenate(of))
+                for of in (sketches, keys)
+            ]
+            yield pa.RecordBatch.from_arrays([part["doc_id"], pa.array(sizes), pa.array(digests), *lists], schema=schema)
 
-    columns = "doc_id bigint, n_shingles bigint, digest binary, keys array<bigint>"
+    columns = "doc_id bigint, n_shingles bigint, digest binary, sketch array<bigint>, keys array<bigint>"
     return documents.select("doc_id", "text").mapInArrow(describe, columns)
 
 
@@ -136,6 +145,13 @@ def element_sets(documents: DataFrame) -> DataFrame:
     return documents.select("doc_id", "text").mapInArrow(elements, "node bigint, elements binary")
 
 
+def may_be_linked(a: str, b: str, least_shared: int) -> Column:
+    """False if the short sketches of two sets differ in more bits than linked sets of their sizes can in elements."""
+    bits = sum(F.bit_count(F.get(f"{a}.sketch", F.lit(i)).bitwiseXOR(F.get(f"{b}.sketch", F.lit(i)))) for i in range(SHORT_SKETCH))
+    sizes = F.col(f"{a}.n_shingles") + F.col(f"{b}.n_shingles")
+    return bits * (100 + least_shared) <= sizes * (100 - least_shared)
+
+
 def similar(pairs: DataFrame, sets: DataFrame, least_shared: int = LEAST_SHARED) -> DataFrame:
     """The ``pairs`` (``a, b``) whose sets are linked."""
 
@@ -157,8 +173,8 @@ def similar_groups(documents: DataFrame, least_shared: int = LEAST_SHARED) -> Da
     """``n_shingles`` and ``component_id`` of every row of ``doc_id, text``.
 
     ``component_id`` is the smallest ``doc_id`` that chains of links lead to.  Texts that are null or have no words are
-    linked with nothing, not even each other.  ``doc_id`` must name one text.  Every row is kept, repeated ones too, and an empty table gives an empty
-    result.
+    linked with nothing, not even each other.  ``doc_id`` must name one text.  Every row is kept, repeated ones too, and
+    an empty table gives an empty result.
     """
     spark = documents.sparkSession
 
@@ -175,12 +191,17 @@ def similar_groups(documents: DataFrame, least_shared: int = LEAST_SHARED) -> Da
     copies = sketches.join(distinct.where("copies > 1"), "digest").where("doc_id != node").select("doc_id")
     placed = sketches.join(stored(copies, "copies"), "doc_id", "left_anti")
     placed = placed.select(F.col("doc_id").alias("node"), F.explode("keys").alias("key"))
-    hosts = placed.groupBy("key").agg(F.min("node").alias("host"), F.max("node").alias("last")).where("host < last")
-    meetings = stored(placed.join(stored(hosts.select("key", "host"), "hosts"), "key"), "meetings")
-    present = stored(meetings.select(F.col("node").alias("doc_id")).distinct(), "present")
+    # Keys grow with the documents, so this join never broadcasts.
+    crowds = placed.groupBy("key").agg(F.count("*").alias("members")).where("members > 1")
+    crowded = stored(placed.join(crowds.hint("merge"), "key"), "crowded-keys")
+    # The set in the middle of a group of near copies meets the most others, and is linked with the most.
+    met_by = crowded.groupBy("node").agg(F.sum("members").alias("meets"))
+    hosts = crowded.join(met_by, "node").groupBy("key").agg(F.max_by("node", F.struct("meets", "node")).alias("host"))
+    meetings = stored(crowded.select("key", "node").join(hosts, "key"), "meetings")
+    present = stored(met_by.select(F.col("node").alias("doc_id")), "present")
     sets = stored(element_sets(documents.join(present, "doc_id", "left_semi")), "element-sets")
 
-    with_host = meetings.where("host < node").select(F.col("host").alias("a"), F.col("node").alias("b")).distinct()
+    with_host = meetings.where("host != node").select(F.col("host").alias("a"), F.col("node").alias("b")).distinct()
     links = stored(similar(with_host, sets, least_shared), "host-links")
     roots = connected(links)
 
@@ -188,18 +209,21 @@ def similar_groups(documents: DataFrame, least_shared: int = LEAST_SHARED) -> Da
     grouped = meetings.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     host_roots = roots.select(F.col("node").alias("host"), F.col("root").alias("host_root"))
     grouped = grouped.join(host_roots, "host", "left").withColumn("host_root", F.coalesce("host_root", "host"))
-    grouped = stored(grouped, "grouped-meetings")
-    apart = grouped.where("root != host_root").select("key", "node", "root")
+    shapes = stored_sketches.select(F.col("doc_id").alias("node"), F.struct("n_shingles", "sketch").alias("shape"))
+    grouped = stored(grouped.join(shapes, "node"), "grouped-meetings")
+    apart = grouped.where("root != host_root").select("key", "node", "root", "shape")
     others = grouped.select(
         "key",
         F.col("node").alias("other"),
         F.col("root").alias("other_root"),
+        F.col("shape").alias("other_shape"),
         (F.col("root") != F.col("host_root")).alias("other_apart"),
     )
-    met = apart.join(others, "key").where("root != other_root")
+    met = apart.join(others, "key").where("root != other_root").where(may_be_linked("shape", "other_shape", least_shared))
     met = met.where(~F.col("other_apart") | (F.col("node") < F.col("other")))
     pairs = met.select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct()
-    pairs = pairs.join(with_host, ["a", "b"], "left_anti")
+    compared = with_host.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    pairs = pairs.join(compared, ["a", "b"], "left_anti")
     links = links.unionByName(similar(pairs, sets, least_shared))
     roots = connected(links)
 
