@@ -190,32 +190,6 @@ def kept_names(selection: DataFrame, cols: list[str]) -> list[str]:
     return [c for c in cols if c in kept]
 
 
-def selection_chain(matrix: DataFrame, methods: list[str], cols: list[str] | None = None, variance_threshold: float = VARIANCE_THRESHOLD, correlation_threshold: float = CORRELATION_THRESHOLD) -> DataFrame:
-    """Run the named selectors in order on ``matrix``; unknown names are ignored.
-
-    Returns one row per feature with the selector that dropped it (null if kept).
-    """
-    cols = cols or feature_columns(matrix)
-    spark = matrix.sparkSession
-    remaining = list(cols)
-    dropped_by: dict[str, str] = {}
-    for method in methods:
-        if method == "variance":
-            sel = select_variance(matrix, remaining, variance_threshold)
-        elif method == "correlation":
-            sel = select_correlation(matrix, remaining, correlation_threshold)
-        else:
-            continue
-        keep = kept_names(sel, remaining)
-        for c in remaining:
-            if c not in keep:
-                dropped_by[c] = method
-        remaining = keep
-    rows = [(c, dropped_by.get(c)) for c in cols]
-    out = spark.createDataFrame(rows, "feature string, dropped_by string")
-    return out.withColumn("kept", F.col("dropped_by").isNull())
-
-
 def apply_feature_mask(matrix: DataFrame, mask: list[str], keys: list[str] = KEYS) -> DataFrame:
     """Keys and the masked features present in the matrix, in matrix column order."""
     wanted = set(mask)

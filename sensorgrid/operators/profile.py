@@ -147,6 +147,36 @@ def approx_channel_quantiles(grid: DataFrame, probs: list[float] = APPROX_PROBS,
     ).select("channel", F.element_at(F.array(*[F.lit(p) for p in probs]), F.col("i") + 1).alias("p"), "count", "value")
 
 
+SAMPLING_SPAN_S = 60.0
+
+
+def sampling_report(times: DataFrame, chosen: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Measured rate and longest gap of every chosen file, beside its sensor's declared rate.
+
+    ``times`` has ``file_id, seconds_elapsed`` of all readings; repeated times count once, null and NaN not at all.
+    Gaps are first found within spans of a minute and then between neighbouring spans, so that no task sorts a whole
+    file.
+    """
+    known = times.where(F.col("seconds_elapsed").isNotNull() & ~F.isnan("seconds_elapsed"))
+    known = known.join(chosen.select("file_id"), "file_id", "left_semi").distinct()
+    known = known.withColumn("span", F.floor(F.col("seconds_elapsed") / SAMPLING_SPAN_S))
+    gap = F.col("seconds_elapsed") - F.lag("seconds_elapsed").over(Window.partitionBy("file_id", "span").orderBy("seconds_elapsed"))
+    spans = known.withColumn("gap", gap).groupBy("file_id", "span").agg(
+        F.count("*").alias("n"), F.min("seconds_elapsed").alias("first"), F.max("seconds_elapsed").alias("last"), F.max("gap").alias("gap")
+    )
+    between = F.col("first") - F.lag("last").over(Window.partitionBy("file_id").orderBy("span"))
+    measured = spans.withColumn("between", between).groupBy("file_id").agg(
+        F.sum("n").alias("n"), F.min("first").alias("start_s"), F.max("last").alias("end_s"),
+        F.greatest(F.max("gap"), F.max("between")).alias("longest_gap_s"),
+    )
+    rates = catalog.select("sensor", F.col("rate_hz").alias("declared_hz"))
+    return chosen.join(measured, "file_id", "left").join(F.broadcast(rates), "sensor").select(
+        "recording_id", "sensor", "file_id", F.coalesce("n", F.lit(0)).alias("n_samples"), "start_s", "end_s",
+        F.when(F.col("n") > 1, (F.col("n") - 1) / (F.col("end_s") - F.col("start_s"))).alias("measured_hz"),
+        "declared_hz", "longest_gap_s",
+    )
+
+
 def file_summary(rows: DataFrame, cols: list[str]) -> DataFrame:
     """Per file and column: rows, missing (null or NaN) values and distribution.
 
@@ -222,6 +252,18 @@ SELECT 'subject', m.subject, count(*), count(DISTINCT s.recording_id)
 FROM steps s JOIN meta m USING (recording_id) GROUP BY m.subject
 """
 
+SAMPLING_REPORT_SQL = f"""
+WITH chosen AS ({CHOOSE_SENSOR_FILES_SQL}),
+t AS (SELECT file_id, seconds_elapsed AS s FROM motion_readings UNION SELECT file_id, seconds_elapsed FROM orientation_readings
+      UNION SELECT file_id, seconds_elapsed FROM heart_rate_readings),
+g AS (SELECT file_id, s, s - lag(s) OVER (PARTITION BY file_id ORDER BY s) AS gap FROM t WHERE s IS NOT NULL AND NOT isnan(s))
+SELECT c.recording_id, c.sensor, c.file_id, count(g.s) AS n_samples, min(g.s) AS start_s, max(g.s) AS end_s,
+       CASE WHEN count(g.s) > 1 THEN (count(g.s) - 1) / (max(g.s) - min(g.s)) END AS measured_hz,
+       k.rate_hz AS declared_hz, max(g.gap) AS longest_gap_s
+FROM chosen c LEFT JOIN g USING (file_id) JOIN sensor_catalog k ON k.sensor = c.sensor
+GROUP BY c.recording_id, c.sensor, c.file_id, k.rate_hz
+"""
+
 FILE_SUMMARY_SQL = f"""
 WITH chosen AS ({CHOOSE_SENSOR_FILES_SQL}),
 m AS (SELECT DISTINCT * FROM motion_readings), o AS (SELECT DISTINCT * FROM orientation_readings),

@@ -25,14 +25,17 @@ from sensorgrid.functions.features import DEFAULT_BANDS
 from sensorgrid.operators import clean as C
 from sensorgrid.operators import features as FE
 from sensorgrid.operators import grid as G
+from sensorgrid.operators import impute as IM
 from sensorgrid.operators import matrix as X
 from sensorgrid.operators import metrics as M
 from sensorgrid.operators import models as MD
 from sensorgrid.operators import profile as P
+from sensorgrid.operators import selection as SEL
 from sensorgrid.operators import splits as SP
 from sensorgrid.operators.windows import WindowConfig
 from sensorgrid.sources import files as S
 from sensorgrid.sources.csv_files import export_tables
+from sensorgrid.sources.tables import catalog_rows
 
 GRID_OUT = ["recording_id", "sensor", "channel", "idx", "value", "subject", "label"]
 LONG_OUT = ["recording_id", "window_id", "subject", "label", "feature", "value"]
@@ -167,15 +170,15 @@ def _feature_order(names: list[str]) -> list[str]:
     return sorted(names, key=lambda f: tuple(f.split("__", 1)))
 
 
-def fit_selection(long: DataFrame, keys: list[str], cfg: FeatureConfig = FeatureConfig()) -> list[str]:
+def fit_selection(long: DataFrame, keys: list[str], cfg: FeatureConfig = FeatureConfig(), order=_feature_order) -> list[str]:
     """Variance then correlation selection, fitted on the given (training) rows.
 
     Variance is one grouped aggregate on the long table; only the features it
     keeps are pivoted (with explicit names) for the pairwise correlations.
-    Returns the kept names in channel-then-feature order.
+    Returns the kept names in the order that ``order`` gives them, by default by channel, then feature.
     """
     var = long.groupBy("feature").agg(F.var_pop(X.finite(F.col("value"))).alias("variance"))
-    kept_var = _feature_order([r["feature"] for r in var.where(F.col("variance") > cfg.variance_threshold).collect()])
+    kept_var = order([r["feature"] for r in var.where(F.col("variance") > cfg.variance_threshold).collect()])
     if len(kept_var) < 2:
         return kept_var
     wide = long.where(F.col("feature").isin(kept_var)).groupBy(*keys, "window_id").pivot("feature", kept_var).agg(F.first("value"))
@@ -205,6 +208,79 @@ def build_feature_matrix(grid: DataFrame, recordings: DataFrame, out_dir: str, c
     return write(out, os.path.join(out_dir, "matrix"))
 
 
+@dataclass(frozen=True)
+class CustomSteps:
+    """The steps of a feature build, chosen by name."""
+
+    smoothing: str = "moving_average"
+    smoothing_settings: dict = field(default_factory=lambda: {"k": 5})
+    imputer: str = "knn"
+    imputer_settings: dict = field(default_factory=dict)
+    families: tuple[str, ...] = FE.FAMILIES
+    magnitudes: bool = True
+    cross_sensor: bool = True
+
+
+def _knn_with_sensor(grid: DataFrame, channels: list[str], **settings) -> DataFrame:
+    filled = IM.knn_impute(grid, channels, **settings)
+    return filled.withColumn("sensor", F.regexp_extract("channel", "^(.*)_", 1)).select("recording_id", "sensor", "channel", "idx", "value")
+
+
+def cleaned_grid(grid: DataFrame, channels: list[str], steps: CustomSteps) -> DataFrame:
+    """The grid smoothed by the filter, then filled by the imputer, that ``steps`` name; unknown names fail."""
+    imputers = {
+        "interpolate": lambda g, **settings: C.interpolate_linear(g, keep_sensor=True, **settings),
+        "ffill": lambda g, **settings: C.forward_fill(g, keep_sensor=True, **settings),
+        "knn": lambda g, **settings: _knn_with_sensor(g, channels, **settings),
+    }
+    if steps.imputer not in imputers:
+        raise ValueError(f"unknown imputer {steps.imputer!r}; known: {sorted(imputers)}")
+    smooth = C.filter_channels(grid, channels, steps.smoothing, **steps.smoothing_settings)
+    return imputers[steps.imputer](smooth, **steps.imputer_settings)
+
+
+def custom_features(grid: DataFrame, tables: dict[str, DataFrame], out_dir: str, steps: CustomSteps = CustomSteps(),
+                    cfg: FeatureConfig = FeatureConfig()) -> DataFrame:
+    """The selected long feature matrix, built by the named ``steps``.
+
+    Magnitudes get the same features as other channels.  Phone and watch are compared by their magnitudes, as features
+    ``<pair>__<name>``.  Writes ``cleaned``, ``kept_features`` and ``matrix``; selection is fitted on all windows.
+    """
+    keys = ["recording_id"]
+    clean = cleaned_grid(grid, G.catalog_channels(tables["sensor_catalog"]), steps)
+    clean = write(clean, os.path.join(out_dir, "cleaned"))
+    segments = FE.recording_segments(clean)
+    magnitudes = C.magnitude_channels(clean, C.motion_sensors(catalog_rows(tables["sensor_catalog"])))
+    series = clean.unionByName(magnitudes) if steps.magnitudes else clean
+    wide = FE.window_features(series, segments, keys, cfg.windows, steps.families, bands=list(cfg.bands))
+    long = FE.long_features(wide, keys, FE.feature_names(steps.families, list(cfg.bands)))
+    if steps.cross_sensor:
+        pairs = FE.cross_sensor_features(magnitudes, segments, keys, cfg.windows).withColumnRenamed("pair", "channel")
+        long = long.unionByName(FE.long_features(pairs, keys, FE.CROSS_FEATURES))
+    long = long.checkpoint()
+    kept = write(_kept_table(grid.sparkSession, fit_selection(long, keys, cfg, sorted)), os.path.join(out_dir, "kept_features"))
+    meta = S.recording_metadata(tables["recordings"]).select("recording_id", "subject", "label")
+    out = long.join(F.broadcast(kept.select("feature")), "feature").join(meta, "recording_id").select(*LONG_OUT)
+    return write(out, os.path.join(out_dir, "matrix"))
+
+
+def select_features(matrix: DataFrame, out_dir: str, holdout: str = SP.HOLDOUT_SUBJECT,
+                    shadows: SEL.ShadowSettings = SEL.ShadowSettings()) -> DataFrame:
+    """All selectors in turn on the windows of every participant but ``holdout``; says which selector dropped each feature.
+
+    Writes ``kept_features`` and the reduced matrices ``train`` and ``test``.
+    """
+    held_out = F.col("subject") == F.lit(holdout)
+    cols = X.feature_columns(matrix)
+    chain = write(SEL.selection_chain(matrix.where(~held_out), SEL.SELECTORS, cols, shadows=shadows), os.path.join(out_dir, "selection"))
+    kept = X.kept_names(chain, cols)
+    write(_kept_table(matrix.sparkSession, kept), os.path.join(out_dir, "kept_features"))
+    reduced = X.apply_feature_mask(matrix, kept)
+    write(reduced.where(~held_out), os.path.join(out_dir, "train"))
+    write(reduced.where(held_out), os.path.join(out_dir, "test"))
+    return chain
+
+
 def _split_features(long: DataFrame, keys: list[str], out_dir: str, cols: list[str], cfg: FeatureConfig) -> DataFrame:
     """Fit selection on ``split = 'train'`` rows, keep the same features on test, write both sides."""
     spark = long.sparkSession
@@ -312,7 +388,7 @@ def classical_evaluation(matrix: DataFrame, out_dir: str, holdout: str = SP.HOLD
     excluded = write(report.where(~F.col("valid")), os.path.join(out_dir, "excluded_features"))
     bad = {r["feature"] for r in excluded.select("feature").collect()}
     valid_cols = [c for c in cols if c not in bad]
-    chain = X.selection_chain(train, ["variance", "correlation"], valid_cols)
+    chain = SEL.selection_chain(train, ["variance", "correlation"], valid_cols)
     kept = [r["feature"] for r in write(chain.where("kept"), os.path.join(out_dir, "kept_features")).collect()]
     kept = [c for c in valid_cols if c in set(kept)]
     train_m = X.apply_feature_mask(train, kept)

@@ -9,6 +9,7 @@ entry points a data team schedules; the operators they compose live in
 from __future__ import annotations
 
 import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -215,6 +216,14 @@ def approx_channel_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return P.approx_channel_quantiles(grid(spark, root))
 
 
+def sampling_report(spark: SparkSession, root: str) -> DataFrame:
+    """How fast and how completely the sensor of every chosen file really sampled."""
+    t = raw_tables(spark, root)
+    chosen = S.choose_sensor_files(t["sensor_files"], t["sensor_catalog"], t["recordings"])
+    times = [t[name].select("file_id", "seconds_elapsed") for name in READING_LAYOUTS]
+    return P.sampling_report(reduce(DataFrame.unionByName, times), chosen, t["sensor_catalog"])
+
+
 def file_summary(spark: SparkSession, root: str) -> DataFrame:
     checkpoint_root(spark)
     t = raw_tables(spark, root)
@@ -313,7 +322,7 @@ def select_correlation(spark: SparkSession, root: str) -> DataFrame:
 def selection_chain(spark: SparkSession, root: str) -> DataFrame:
     m = _matrix(spark, root)
     train = _with_folds(spark, root).where("fold != 0")
-    return X.selection_chain(train, CHAIN, X.feature_columns(m))
+    return SEL.selection_chain(train, CHAIN, X.feature_columns(m))
 
 
 def apply_feature_mask(spark: SparkSession, root: str) -> DataFrame:
@@ -447,6 +456,16 @@ def build_feature_matrix(spark: SparkSession, root: str) -> DataFrame:
     return J.build_feature_matrix(grid(spark, root), read_table(spark, root, "recordings"), scratch_path(spark, "features"))
 
 
+def custom_feature_job(spark: SparkSession, root: str) -> DataFrame:
+    """Features of the moving averages, with gaps filled from similar time steps, magnitudes and phone-watch comparisons."""
+    return J.custom_features(grid(spark, root), raw_tables(spark, root), scratch_path(spark, "custom-features"))
+
+
+def select_features_job(spark: SparkSession, root: str) -> DataFrame:
+    """Which selector drops each feature, learnt without the held-out participant."""
+    return J.select_features(_matrix(spark, root), scratch_path(spark, "selected-features"), HOLDOUT_SUBJECT)
+
+
 def subject_holdout_features(spark: SparkSession, root: str) -> DataFrame:
     return J.subject_holdout_features(grid(spark, root), read_table(spark, root, "recordings"), scratch_path(spark, "holdout-features"))
 
