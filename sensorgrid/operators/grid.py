@@ -114,15 +114,15 @@ def synchronise(resampled: DataFrame, chunk_steps: int = CHUNK_STEPS, partitions
     return spine.join(values, ["recording_id", "channel", "idx"], "left").select(*GRID_COLUMNS)
 
 
-def build_grid(tables: dict[str, DataFrame], step_us: int = STEP_US, chunk_steps: int = CHUNK_STEPS) -> DataFrame:
-    """The dense grid of every labelled recording, materialised for reuse.
+def build_grid(tables: dict[str, DataFrame], step_us: int = STEP_US, chunk_steps: int = CHUNK_STEPS, unlabelled: bool = False) -> DataFrame:
+    """The dense grid of every labelled recording (with ``unlabelled``: every recording), materialised for reuse.
 
     The chosen-file table, the bucket means and the grid are each written with
     ``checkpoint()`` to the session's checkpoint folder, which cuts the
     lineage so later operators (which read the grid several times) never
     rescan the raw readings, and a lost executor recomputes from the stored copy.
     """
-    chosen = loaded_files(tables)
+    chosen = loaded_files(tables, unlabelled)
     resampled = resample_readings(tables, step_us, chosen=chosen).checkpoint()
     return synchronise(resampled, chunk_steps).checkpoint()
 

@@ -140,6 +140,12 @@ def forest_on_vectors(train_vec: DataFrame, test_vec: DataFrame, codes: DataFram
     return _decode(model.transform(test_vec), codes, "probability"), model
 
 
+def _fit_class(train_vec: DataFrame, code: float, s: BoostingSettings) -> BoostedModel:
+    """Boosted trees that tell the class ``code`` from all others."""
+    gbt = Boosting(featuresCol="features", labelCol="yk", maxIter=s.rounds, stepSize=s.rate, maxDepth=s.depth, seed=s.seed)
+    return gbt.fit(train_vec.withColumn("yk", (F.col("y") == code).cast("double")))
+
+
 def boosting_on_vectors(train_vec: DataFrame, test_vec: DataFrame, codes: DataFrame, s: BoostingSettings = BoostingSettings(),
                         parallelism: int = PARALLELISM) -> DataFrame:
     """One binary boosted model per class present in training (one against the rest).
@@ -153,8 +159,7 @@ def boosting_on_vectors(train_vec: DataFrame, test_vec: DataFrame, codes: DataFr
 
     def one(code):
         def fit():
-            gbt = Boosting(featuresCol="features", labelCol="yk", maxIter=s.rounds, stepSize=s.rate, maxDepth=s.depth, seed=s.seed)
-            model = gbt.fit(train_vec.withColumn("yk", (F.col("y") == code).cast("double")))
+            model = _fit_class(train_vec, code, s)
             return model.transform(target).select("recording_id", "window_id", vector_to_array("probability")[1].alias(f"p{int(code)}"))
         return fit
 
@@ -188,6 +193,53 @@ def importances(spark, model, cols: list[str]) -> DataFrame:
     return spark.createDataFrame(list(zip(cols, [float(v) for v in values])), "feature string, importance double")
 
 
+def split_gains(spark, folders: list[str]) -> DataFrame:
+    """Total gain of all splits on each feature, over the tree ensembles saved in ``folders``.
+
+    A stored gain is the mean over the rows of its node, so it counts once for each of them.
+    """
+    node = spark.read.parquet(*[f"{folder}/data" for folder in folders]).select("nodeData.*")
+    gain = F.sum(F.col("gain") * F.col("rawCount"))
+    return node.where("leftChild >= 0").groupBy(F.col("split.featureIndex").alias("position")).agg(gain.alias("gain"))
+
+
+def boosted_importances(rows: DataFrame, cols: list[str], folder: str, s: BoostingSettings = BoostingSettings()) -> DataFrame:
+    """Each feature's share of the gain of all splits of boosted trees fitted on ``rows``; 0 for unused features.
+
+    The models, one per class, are saved under ``folder`` and their trees read back as a table.
+    """
+    spark = rows.sparkSession
+    codes = X.encode_labels(rows).persist()
+    data = vectors(rows, cols, codes)
+
+    def one(code: int):
+        def fit():
+            path = f"{folder}/code={code}"
+            _fit_class(data, code, s).write().save(path)
+            return path
+        return fit
+
+    folders = run_parallel([one(r["code"]) for r in codes.collect()])
+    data.unpersist()
+    codes.unpersist()
+    names = spark.createDataFrame(list(enumerate(cols)), "position int, feature string")
+    gains = names.join(split_gains(spark, folders), "position", "left").select("feature", F.coalesce("gain", F.lit(0.0)).alias("gain"))
+    total = gains.agg(F.sum("gain").alias("total"))
+    share = F.when(F.col("total") > 0, F.col("gain") / F.col("total")).otherwise(F.lit(0.0))
+    return gains.crossJoin(F.broadcast(total)).select("feature", share.alias("importance"))
+
+
+def model_importances(rows: DataFrame, cols: list[str], folder: str, s: BoostingSettings = BoostingSettings()) -> DataFrame:
+    """Ranked importance of every feature in boosted trees (share of gain) and in an L1 logistic model (largest coefficient).
+
+    Ranks count from 1 within a model, ties by feature name.
+    """
+    boosted = boosted_importances(rows, cols, folder, s).select(F.lit("boosted_trees").alias("model"), "feature", "importance")
+    linear = l1_coefficients(rows, cols).select(F.lit("l1_logistic").alias("model"), "feature", F.col("coefficient").alias("importance"))
+    rank = F.row_number().over(Window.partitionBy("model").orderBy(F.col("importance").desc(), "feature"))
+    return boosted.unionByName(linear).withColumn("rank", rank)
+
+
 def top_features(imp: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` largest importances, ties by name, ranked from 1."""
     rank = F.row_number().over(Window.orderBy(F.col("importance").desc(), F.col("feature")))
@@ -293,8 +345,8 @@ def select_rfe(rows: DataFrame, cols: list[str], keep: int = 10, trees: int = 50
     return current
 
 
-def select_l1(rows: DataFrame, cols: list[str], inverse_strength: float = 0.1, tol: float = 1e-5) -> DataFrame:
-    """Features with a coefficient above ``tol`` in an L1 multinomial logistic model (unscaled features).
+def l1_coefficients(rows: DataFrame, cols: list[str], inverse_strength: float = 0.1) -> DataFrame:
+    """Each feature's largest absolute coefficient in an L1 multinomial logistic model (unscaled features).
 
     The inverse strength ``C`` of a summed loss maps to MLlib's mean-loss
     penalty as ``regParam = 1 / (C · n)``.
@@ -306,9 +358,13 @@ def select_l1(rows: DataFrame, cols: list[str], inverse_strength: float = 0.1, t
                             regParam=1.0 / (inverse_strength * n), standardization=False, maxIter=500, tol=1e-9)
     model = lr.fit(data)
     coef = model.coefficientMatrix.toArray()
-    spark = rows.sparkSession
     best = [(c, float(abs(coef[:, j]).max())) for j, c in enumerate(cols)]
-    return spark.createDataFrame([(c, v) for c, v in best if v > tol], "feature string, coefficient double")
+    return rows.sparkSession.createDataFrame(best, "feature string, coefficient double")
+
+
+def select_l1(rows: DataFrame, cols: list[str], inverse_strength: float = 0.1, tol: float = 1e-5) -> DataFrame:
+    """Features with a coefficient above ``tol`` in the model of ``l1_coefficients``."""
+    return l1_coefficients(rows, cols, inverse_strength).where(F.col("coefficient") > tol)
 
 
 TRIAL_SCHEMA = "trial_number int, params string, mean_f1 double"

@@ -17,6 +17,7 @@ import os
 from dataclasses import asdict, dataclass, field
 
 from pyspark.errors import AnalysisException
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
@@ -412,6 +413,52 @@ def classical_evaluation(matrix: DataFrame, out_dir: str, holdout: str = SP.HOLD
     return M.classification_report(stored)
 
 
+# -- labels for new recordings ------------------------------------------------------
+
+NEW_LABELS_SCHEMA = "recording_id bigint, window_id int, subject string, predicted string, probability array<double>, recording_label string"
+
+
+def window_vectors(wide: DataFrame, channels: list[str], names: list[str]) -> DataFrame:
+    """One vector ``values`` per window with the features ``names`` of each channel in turn, missing ones marked."""
+    marked = F.array(*[F.coalesce(X.finite(F.col(n).cast("double")), F.lit(MISSING_VALUE)) for n in names])
+    absent = F.array_repeat(F.lit(MISSING_VALUE), len(names))
+    keys = ["recording_id", "window_id"]
+    by_channel = wide.select(*keys, "channel", marked.alias("marked")).groupBy(*keys).pivot("channel", channels).agg(F.first("marked"))
+    return by_channel.select(*keys, array_to_vector(F.concat(*[F.coalesce(F.col(c), absent) for c in channels])).alias("values"))
+
+
+def label_new_recordings(tables: dict[str, DataFrame], out_dir: str, cfg: FeatureConfig = FeatureConfig(),
+                         forest: MD.ForestSettings = MD.ForestSettings()) -> DataFrame:
+    """Predict the activity in every window of the recordings without a label, from all windows of those with one.
+
+    Recordings differ in their sensors; a forest takes features that a window lacks as marked values, so no window is
+    left out.  Each recording also gets its most frequent prediction, ties to the first in the alphabet.  Writes
+    ``windows`` (feature vectors), ``new_labels`` and, given two labelled participants or more, ``cv_results``:
+    accuracy and weighted F1 on labelled recordings, cross-validated by participant.  Fails when there are windows to
+    label but none to learn from.
+    """
+    spark = tables["recordings"].sparkSession
+    meta = S.recording_metadata(tables["recordings"]).select("recording_id", "subject", "label")
+    nothing = spark.createDataFrame([], NEW_LABELS_SCHEMA)
+    if meta.where("label IS NULL").isEmpty():
+        return nothing
+    wide = FE.window_features(G.build_grid(tables, unlabelled=True), cfg=cfg.windows, bands=list(cfg.bands))
+    values = window_vectors(wide, G.catalog_channels(tables["sensor_catalog"]), FE.feature_names(bands=list(cfg.bands)))
+    windows = write(values.join(meta, "recording_id"), os.path.join(out_dir, "windows"))
+    known, new = windows.where("label IS NOT NULL"), windows.where("label IS NULL")
+    if new.isEmpty():
+        return nothing
+    if known.isEmpty():
+        raise ValueError("no labelled recording has a window to learn from")
+    if known.select("subject").distinct().count() >= 2:
+        write(MD.grouped_cv(known, X.assign_folds(known), None, ["values"], ["random_forest"]), os.path.join(out_dir, "cv_results"))
+    predicted = MD.random_forest(known, new, ["values"], forest)[0].drop("label").checkpoint()
+    of_recording = predicted.groupBy("recording_id").agg(F.mode("predicted", True).alias("recording_label"))
+    out = predicted.join(of_recording, "recording_id").join(meta.drop("label"), "recording_id")
+    return write(out.select("recording_id", "window_id", "subject", "predicted", "probability", "recording_label"),
+                 os.path.join(out_dir, "new_labels"))
+
+
 # -- comparison of split kinds, class subsets and models ---------------------------
 
 SPLIT_KINDS = ["subject", "stratified"]

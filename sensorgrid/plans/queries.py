@@ -381,6 +381,13 @@ def top_features(spark: SparkSession, root: str) -> DataFrame:
     return MD.top_features(feature_importance(spark, root), 10)
 
 
+def model_importances(spark: SparkSession, root: str) -> DataFrame:
+    """What boosted trees and the linear model rely on, feature by feature."""
+    m = _matrix(spark, root)
+    cols = X.feature_columns(m)
+    return MD.model_importances(MD.usable_rows(m, cols), cols, scratch_path(spark, "importances"))
+
+
 def grouped_cv(spark: SparkSession, root: str) -> DataFrame:
     m = _matrix(spark, root)
     cols = X.feature_columns(m)
@@ -488,6 +495,11 @@ def classical_evaluation_job(spark: SparkSession, root: str) -> DataFrame:
     return J.classical_evaluation(_matrix(spark, root), scratch_path(spark, "evaluation"))
 
 
+def label_new_recordings(spark: SparkSession, root: str) -> DataFrame:
+    """The activity in every window of the recordings that nobody labelled."""
+    return J.label_new_recordings(raw_tables(spark, root), scratch_path(spark, "new-labels"))
+
+
 def knn_impute(spark: SparkSession, root: str) -> DataFrame:
     t = raw_tables(spark, root)
     return IM.knn_impute(grid(spark, root), G.catalog_channels(t["sensor_catalog"]))

@@ -94,8 +94,8 @@ def rejected_files(validated: DataFrame) -> DataFrame:
     return validated.where(~F.col("valid")).select("file_id", "sensor", "missing")
 
 
-def choose_sensor_files(sensor_files: DataFrame, catalog: DataFrame, recordings: DataFrame) -> DataFrame:
-    """The one file per labelled recording and sensor whose readings are loaded.
+def choose_sensor_files(sensor_files: DataFrame, catalog: DataFrame, recordings: DataFrame, unlabelled: bool = False) -> DataFrame:
+    """The one file per labelled recording (with ``unlabelled``: every recording) and sensor whose readings are loaded.
 
     Later files overwrite earlier ones: the greatest file name wins, then the
     latest modification time, then the largest file id.  A grouped ``max_by``
@@ -103,9 +103,9 @@ def choose_sensor_files(sensor_files: DataFrame, catalog: DataFrame, recordings:
     """
     classified = classify_sensor_files(sensor_files, catalog).where(F.col("status") == "sensor")
     valid = validate_sensor_headers(sensor_files, catalog).where(F.col("valid")).select("file_id")
-    labelled = recording_metadata(recordings).where(F.col("label").isNotNull()).select("recording_id")
+    wanted = recording_metadata(recordings).where(F.lit(unlabelled) | F.col("label").isNotNull()).select("recording_id")
     listing = sensor_files.select("file_id", "modified_at")
-    cands = classified.join(valid, "file_id", "left_semi").join(labelled, "recording_id", "left_semi").join(listing, "file_id")
+    cands = classified.join(valid, "file_id", "left_semi").join(wanted, "recording_id", "left_semi").join(listing, "file_id")
     order = F.struct(F.col("file_name"), F.col("modified_at"), F.col("file_id"))
     return cands.groupBy("recording_id", "sensor").agg(
         F.max_by("file_id", order).alias("file_id"),
@@ -154,15 +154,15 @@ def unpivot_values(wide: DataFrame, ids: list[str], value_cols: list[str]) -> Da
 
 
 def require_loaded(chosen: DataFrame) -> None:
-    """Fail when no labelled recording has a usable sensor file."""
+    """Fail when no wanted recording has a usable sensor file."""
     if chosen.isEmpty():
         raise ValueError("no recording is loaded: no labelled recording has a valid sensor file")
 
 
-def loaded_files(tables: dict[str, DataFrame]) -> DataFrame:
+def loaded_files(tables: dict[str, DataFrame], unlabelled: bool = False) -> DataFrame:
     """The files of ``choose_sensor_files``, chosen once for all reading tables; fails when there are none."""
     checkpoint_root(tables["sensor_files"].sparkSession)
-    chosen = choose_sensor_files(tables["sensor_files"], tables["sensor_catalog"], tables["recordings"]).checkpoint()
+    chosen = choose_sensor_files(tables["sensor_files"], tables["sensor_catalog"], tables["recordings"], unlabelled).checkpoint()
     require_loaded(chosen)
     return chosen
 
