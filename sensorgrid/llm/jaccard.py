@@ -183,6 +183,12 @@ def similar_groups(documents: DataFrame, least_shared: int = LEAST_SHARED) -> Da
         frame.write.parquet(path)
         return spark.read.parquet(path)
 
+    def linked(pairs: DataFrame, name: str) -> DataFrame:
+        """The ``pairs`` that are linked; only the texts they name are cut into shingles again."""
+        named = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+        texts = documents.join(stored(named, f"{name}-names"), "doc_id", "left_semi")
+        return stored(similar(pairs, stored(element_sets(texts), f"{name}-sets"), least_shared), f"{name}-links")
+
     # Tables that are stored before a join have a known size, so Spark broadcasts the small ones only.
     stored_sketches = stored(set_sketches(documents, least_shared), "set-sketches")
     sketches = stored_sketches.where("n_shingles > 0")
@@ -198,18 +204,19 @@ def similar_groups(documents: DataFrame, least_shared: int = LEAST_SHARED) -> Da
     met_by = crowded.groupBy("node").agg(F.sum("members").alias("meets"))
     hosts = crowded.join(met_by, "node").groupBy("key").agg(F.max_by("node", F.struct("meets", "node")).alias("host"))
     meetings = stored(crowded.select("key", "node").join(hosts, "key"), "meetings")
-    present = stored(met_by.select(F.col("node").alias("doc_id")), "present")
-    sets = stored(element_sets(documents.join(present, "doc_id", "left_semi")), "element-sets")
 
+    shapes = stored_sketches.select(F.col("doc_id").alias("node"), F.struct("n_shingles", "sketch").alias("shape"))
     with_host = meetings.where("host != node").select(F.col("host").alias("a"), F.col("node").alias("b")).distinct()
-    links = stored(similar(with_host, sets, least_shared), "host-links")
+    for side in ("a", "b"):
+        with_host = with_host.join(shapes.select(F.col("node").alias(side), F.col("shape").alias(f"shape_{side}")), side)
+    with_host = stored(with_host.where(may_be_linked("shape_a", "shape_b", least_shared)).select("a", "b"), "host-pairs")
+    links = linked(with_host, "host")
     roots = connected(links)
 
     # In every meeting, sets outside the host's group are compared with all sets of other groups.
     grouped = meetings.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     host_roots = roots.select(F.col("node").alias("host"), F.col("root").alias("host_root"))
     grouped = grouped.join(host_roots, "host", "left").withColumn("host_root", F.coalesce("host_root", "host"))
-    shapes = stored_sketches.select(F.col("doc_id").alias("node"), F.struct("n_shingles", "sketch").alias("shape"))
     grouped = stored(grouped.join(shapes, "node"), "grouped-meetings")
     apart = grouped.where("root != host_root").select("key", "node", "root", "shape")
     others = grouped.select(
@@ -223,8 +230,8 @@ def similar_groups(documents: DataFrame, least_shared: int = LEAST_SHARED) -> Da
     met = met.where(~F.col("other_apart") | (F.col("node") < F.col("other")))
     pairs = met.select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct()
     compared = with_host.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    pairs = pairs.join(compared, ["a", "b"], "left_anti")
-    links = links.unionByName(similar(pairs, sets, least_shared))
+    pairs = stored(pairs.join(compared, ["a", "b"], "left_anti"), "other-pairs")
+    links = links.unionByName(linked(pairs, "other"))
     roots = connected(links)
 
     groups = distinct.join(roots, "node", "left").where("copies > 1 OR root IS NOT NULL")
