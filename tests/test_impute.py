@@ -4,6 +4,9 @@ import math
 import random
 from collections import defaultdict
 
+import numpy as np
+
+from sensorgrid.operators import impute
 from sensorgrid.operators.impute import knn_impute
 
 CHANNELS = ["A_x", "A_y", "B_v", "C_w"]
@@ -63,3 +66,9 @@ def test_knn_matches_brute_force_across_chunks(spark):
     assert set(got) == set(expected)
     for key, v in expected.items():
         assert (v is None and got[key] is None) or abs(got[key] - v) <= 1e-9, key
+
+
+def test_close_distances_far_from_zero_are_ranked_exactly():
+    donors = np.array([[1e6 + 3e-4, 1.0], [1e6 - 1e-4, 2.0], [1e6 + 2e-4, 3.0], [1e6 - 1e-4, 4.0], [1e6, 5.0]])
+    row, donor, _ = impute._nearest(np.array([[1e6, np.nan]]), donors, 3)
+    assert row.tolist() == [0, 0, 0] and donor.tolist() == [4, 1, 3]
