@@ -17,3 +17,13 @@ def test_trees_are_built_on_request_only(spark, boosted):
     assert "trees" not in vars(model)
     assert len(model.trees) == 3
     assert model.transform(train).where("prediction = y").count() == 40
+
+
+def test_rows_keep_their_place_between_levels_and_trees_stay_the_same(spark):
+    rows = [(1, i, "HARD" if i * 7 % 11 > 5 else "SOFT", float(i * 3 % 17), float(i % 13)) for i in range(200)]
+    frame = spark.createDataFrame(rows, "recording_id bigint, window_id int, label string, a double, b double")
+    train = models.vectors(frame, ["a", "b"], matrix.encode_labels(frame))
+    model = models.fit_forest_on_vectors(train, models.ForestSettings(trees=5, depth=12))
+    plain = models.Forest(featuresCol="features", labelCol="y", numTrees=5, maxDepth=12, featureSubsetStrategy="sqrt", seed=models.SEED)
+    assert model.getCacheNodeIds()
+    assert [t.toDebugString.split("\n", 1)[1] for t in model.trees] == [t.toDebugString.split("\n", 1)[1] for t in plain.fit(train).trees]
