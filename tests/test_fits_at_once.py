@@ -4,6 +4,8 @@ import random
 import threading
 
 from sensorgrid.operators import matrix, models
+from sensorgrid.plans import jobs
+from sensorgrid.session import scratch_path
 
 
 def windows(spark, n=60):
@@ -24,3 +26,22 @@ def test_classes_are_boosted_at_once_in_cross_validation(spark, monkeypatch):
     codes = matrix.encode_labels(frame)
     data = models.vectors(frame, ["signal", "noise"], codes)
     assert models.score(models._fit_on_vectors("boosted_trees", data, data, codes)) == (1.0, 1.0)
+
+
+def test_models_are_refitted_beside_cross_validation(spark, monkeypatch):
+    refitting, validate, refit = threading.Event(), models.grouped_cv, models.random_forest
+
+    def validated(*args):
+        assert refitting.wait(60)
+        return validate(*args)
+
+    def refitted(*args):
+        refitting.set()
+        return refit(*args)
+
+    monkeypatch.setattr(models, "grouped_cv", validated)
+    monkeypatch.setattr(models, "random_forest", refitted)
+    folder = scratch_path(spark, "evaluation-test")
+    report = jobs.classical_evaluation(windows(spark), folder, holdout="s0", models=["random_forest"])
+    assert report.where("row = 'accuracy'").first()["f1"] == 1.0
+    assert spark.read.parquet(f"{folder}/cv_results").where("kind = 'fold'").count() == 2
