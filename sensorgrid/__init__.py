@@ -6,13 +6,14 @@ windows and turned into per-window features; the feature matrix then feeds
 selection, leakage-aware splits, model fitting and evaluation.
 
 Every operator is a ``DataFrame -> DataFrame`` function built from Spark SQL
-expressions, so Catalyst plans and distributes the work.  Python workers are
-used only for the spectrum and the Butterworth recurrence.
+expressions, so Catalyst plans and distributes the work.  Python workers take
+Arrow batches or groups where NumPy is much faster, as for window features and
+filters.
 """
 
 __version__ = "0.1.0"
 
-# Python code that runs inside tasks (the spectrum, Butterworth and Gram
+# Python code that runs inside tasks (window features, filters and Gram
 # partials) is shipped with each task by value, so executors need no copy of
 # this package installed.
 import sys as _sys
