@@ -60,7 +60,8 @@ def _store_new_rows(batch: DataFrame, batch_id: int, path: str) -> DataFrame:
     new = batch.distinct()
     try:
         others = spark.read.schema(schema).parquet(path).where(F.col("batch_id") != batch_id).drop("batch_id")
-        new = batch.subtract(others.join(batch.select("file_id").distinct(), "file_id", "left_semi").select(batch.columns))
+        files = F.broadcast(batch.select("file_id").distinct())  # a join by file would put a long file's rows in one task
+        new = batch.subtract(others.join(files, "file_id", "left_semi").select(batch.columns))
     except AnalysisException:  # nothing is stored yet
         pass
     (new.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -162,7 +163,7 @@ def stream_window_features(spark: SparkSession, streams: dict[str, DataFrame], s
 
     def refresh(files: DataFrame) -> None:
         touched = chosen.join(files, "file_id", "left_semi").select("recording_id").distinct()
-        resampled = streamed_bucket_means(spark, state_dir, chosen).join(touched, "recording_id", "left_semi")
+        resampled = streamed_bucket_means(spark, state_dir, chosen).join(F.broadcast(touched), "recording_id", "left_semi")
         feats = FE.window_features(G.synchronise(resampled), cfg=cfg, families=("time",)).select(*TIME_COLUMNS)
         (feats.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("recording_id").parquet(features_dir))
