@@ -76,7 +76,8 @@ def read_tree(spark: SparkSession, root: str, files: DataFrame, catalog: DataFra
         return F.get("fields", F.when(place >= 0, place)).try_cast(kind).alias(name)
 
     def table(name: str) -> DataFrame:
-        own = lines.join(headers.where(F.col("sensor").isin(sensors[name])), "file_id")
+        # Broadcast, so that no line is shuffled: joined by file, a long file's lines would lie in one task.
+        own = lines.join(F.broadcast(headers.where(F.col("sensor").isin(sensors[name]))), "file_id")
         values = [number(column, "double") for column in ["seconds_elapsed", *READING_LAYOUTS[name]]]
         return own.select("file_id", number("time", "bigint"), *values)
 

@@ -1,6 +1,7 @@
 """A tree of raw CSV exports: columns are bound by cleaned header name, and bad values become nulls."""
 
 import os
+import re
 import tempfile
 
 import pytest
@@ -65,3 +66,13 @@ def test_labelled_recordings_are_loaded_and_bad_files_set_aside(spark, tree, cat
 def test_a_missing_root_is_an_error(spark, catalog):
     with pytest.raises(Exception, match="PATH_NOT_FOUND"):
         jobs.ingest_csv_tree(spark, scratch_path(spark, "nowhere"), catalog, scratch_path(spark, "csv-ingest"))
+
+
+def test_lines_meet_their_headers_without_a_shuffle(spark, tree, catalog):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for a listing too large to broadcast by itself
+    try:
+        tables = export_tables(spark, tree, catalog, scratch_path(spark, "csv-headers"))
+        plan = tables["heart_rate_readings"]._jdf.queryExecution().executedPlan().toString()
+        assert re.search(r"\w+Join", plan).group() == "BroadcastHashJoin"
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
