@@ -11,6 +11,8 @@ that goes on over a blank after other text, so a text can be cut there and each
 distinct part of a slice is aligned once.  The counts of id pairs come from one
 row per slice and pair, and go back to the slices by a join, so that the work
 neither depends on how frequent a pair is nor keeps all pairs in one place.
+Parts met early, the frequent ones among them, stay aligned for the later slices
+of the same Python worker.
 """
 
 from __future__ import annotations
@@ -20,8 +22,10 @@ import os
 import re
 import uuid
 import zlib
+from collections import defaultdict
 from collections.abc import Iterator
-from itertools import chain
+from functools import lru_cache
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -36,6 +40,8 @@ BYTE_VOCABULARY, PIECE_VOCABULARY = "byte_bpe_50k.json", "piece_bpe_32k.model"
 SLICE_BYTES = 16 << 20
 # Parts of texts are handed to the tokenizers in runs of about so many characters.
 RUN_CHARACTERS = 1 << 16
+# Characters of aligned parts that a worker keeps for later slices.
+KEPT_CHARACTERS = 2 << 20
 # A part starts at a blank that follows other text, and holds later blanks only after white space.
 PART = re.compile(r" (?:[^ ]++|(?<=\s) )*+")
 # Two token ids in one number.
@@ -52,6 +58,24 @@ def byte_letters() -> dict[str, int]:
     return {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
+class Lists:
+    """Many short lists of numbers in one array."""
+
+    def __init__(self, count: np.ndarray, values: np.ndarray):
+        self.count, self.values = count, values
+        self.first = np.cumsum(count) - count
+
+    def chain(self, chosen: np.ndarray) -> np.ndarray:
+        """The chosen lists one after the other."""
+        n = self.count[chosen]
+        return self.values[np.arange(n.sum()) + np.repeat(self.first[chosen] - (np.cumsum(n) - n), n)]
+
+    def sums(self, weights: np.ndarray) -> np.ndarray:
+        """The sum of the weights that each list's numbers point to."""
+        total = np.concatenate([[0], np.cumsum(weights[self.values])])
+        return total[self.first + self.count] - total[self.first]
+
+
 class TokenizerPair:
     """The byte-level tokenizer A and the piece tokenizer B, and the bytes of their tokens."""
 
@@ -64,6 +88,7 @@ class TokenizerPair:
         self.a.encode_special_tokens = True
         self.b = SentencePieceProcessor(model_file=piece_path)
         letters = byte_letters()
+        self.blank = self.b.piece_to_id("▁")
         self.bytes_a = {}
         for token, i in self.a.get_vocab().items():
             self.bytes_a[i] = bytes(letters[c] for c in token) if all(c in letters for c in token) else token.encode()
@@ -71,33 +96,33 @@ class TokenizerPair:
         for i in range(self.b.vocab_size()):
             piece = self.b.id_to_piece(i)
             self.bytes_b[i] = bytes([int(piece[1:-1], 16)]) if self.b.is_byte(i) else piece.replace("▁", " ").encode()
-        self.lengths_a, self.lengths_b = (
-            np.array([len(token_bytes.get(i, b"")) for i in range(max(token_bytes) + 1)])
-            for token_bytes in (self.bytes_a, self.bytes_b)
-        )
+        self.written_a, self.written_b = map(self.written, (self.bytes_a, self.bytes_b))
         if any(re.search(rb"[^ ] ", token) for token in self.bytes_b.values()):
             raise ValueError("a piece goes on over a blank after other text")
 
-    def encode(self, texts: list[str]) -> Iterator[tuple[list[int], list[int]] | None]:
+    @staticmethod
+    def written(token_bytes: dict[int, bytes]) -> Lists:
+        """The bytes of every id up to the largest."""
+        tokens = [token_bytes.get(i, b"") for i in range(max(token_bytes) + 1)]
+        return Lists(np.array(list(map(len, tokens))), np.frombuffer(b"".join(tokens), dtype=np.uint8))
+
+    def encode(self, texts: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray] | None]:
         """Ids of each text, which starts with a blank, by A and B; None if they don't restore its bytes."""
         of_a = self.a.encode_batch_fast(texts, add_special_tokens=False)
         # B puts the blank in front by itself.
         of_b = self.b.encode([text[1:] for text in texts], num_threads=1)
         for text, a, b in zip(texts, of_a, of_b):
-            whole, a = text.encode(), a.ids
-            same = b"".join(map(self.bytes_a.get, a)) == whole == b"".join(map(self.bytes_b.get, b))
+            whole = np.frombuffer(text.encode(), dtype=np.uint8)
+            # A single blank, cut from the end of a text, leaves nothing to put it in front of.
+            a, b = np.array(a.ids, dtype=np.int64), np.array(b or [self.blank], dtype=np.int64)
+            same = np.array_equal(self.written_a.chain(a), whole) and np.array_equal(self.written_b.chain(b), whole)
             yield (a, b) if same else None
 
 
-def ends(ids: list[int], lengths: np.ndarray) -> dict[int, int]:
-    """From the byte where each token ends to the index after it."""
-    return dict(zip(np.cumsum(lengths[ids]).tolist(), range(1, len(ids) + 1)))
-
-
 def linked(a: tuple[int, ...], b: tuple[int, ...], pair: TokenizerPair) -> list[int]:
     """The pairs of a group's tokens whose bytes overlap, two ids in one number."""
     pairs, at_a, at_b = [], 0, 0
-    end_a, end_b = pair.lengths_a[a[0]], pair.lengths_b[b[0]]
+    end_a, end_b = pair.written_a.count[a[0]], pair.written_b.count[b[0]]
     while True:
         pairs.append((a[at_a] << ID_BITS) | b[at_b])
         if end_a == end_b:
@@ -105,28 +130,17 @@ def linked(a: tuple[int, ...], b: tuple[int, ...], pair: TokenizerPair) -> list[
             return pairs
         if end_a < end_b:
             at_a += 1
-            end_a += pair.lengths_a[a[at_a]]
+            end_a += pair.written_a.count[a[at_a]]
         else:
             at_b += 1
-            end_b += pair.lengths_b[b[at_b]]
-
-
-class Lists:
-    """Many short lists of numbers in one array."""
-
-    def __init__(self, count: np.ndarray, values: np.ndarray):
-        self.count, self.values = count, values
-        self.first = np.cumsum(count) - count
+            end_b += pair.written_b.count[b[at_b]]
 
-    def chain(self, chosen: np.ndarray) -> np.ndarray:
-        """The chosen lists one after the other."""
-        n = self.count[chosen]
-        return self.values[np.arange(n.sum()) + np.repeat(self.first[chosen] - (np.cumsum(n) - n), n)]
 
-    def sums(self, weights: np.ndarray) -> np.ndarray:
-        """The sum of the weights that each list's numbers point to."""
-        total = np.concatenate([[0], np.cumsum(weights[self.values])])
-        return total[self.first + self.count] - total[self.first]
+def numbering() -> defaultdict:
+    """Numbers its keys from 0 in the order in which they are first looked up."""
+    numbers = defaultdict()
+    numbers.default_factory = numbers.__len__
+    return numbers
 
 
 def runs(parts: list[str]) -> Iterator[tuple[slice, str]]:
@@ -144,7 +158,7 @@ def group_parts(parts: list[str], pair: TokenizerPair) -> tuple[list[tuple], Lis
 
     Parts that their tokens don't restore have no groups.
     """
-    longer: dict[tuple, int] = {}
+    longer = numbering()
     count, found = np.zeros(len(parts), dtype=np.int64), [np.zeros(0, dtype=np.int64)]
     for run, text in runs(parts):
         encoded = [(run, *pair.encode([text]))]
@@ -155,16 +169,20 @@ def group_parts(parts: list[str], pair: TokenizerPair) -> tuple[list[tuple], Lis
             if ids is None:
                 continue
             a, b = ids
-            ends_a, ends_b = ends(a, pair.lengths_a), ends(b, pair.lengths_b)
-            common = sorted(ends_a.keys() & ends_b.keys())
-            cut_a, cut_b = ([0, *map(of.get, common)] for of in (ends_a, ends_b))
+            ends_a, ends_b = np.cumsum(pair.written_a.count[a]), np.cumsum(pair.written_b.count[b])
+            common = ends_a[np.isin(ends_a, ends_b, assume_unique=True, kind="table")]
+            after_a, after_b = (np.searchsorted(ends, common) + 1 for ends in (ends_a, ends_b))
+            first_a, first_b = (np.concatenate([[0], after[:-1]]) for after in (after_a, after_b))
             # Most groups hold one token of each side and are named by their ids, the others by negative numbers.
-            named = (np.array(a)[cut_a[:-1]] << ID_BITS) | np.array(b)[cut_b[:-1]]
-            for g in np.flatnonzero((np.diff(cut_a) > 1) | (np.diff(cut_b) > 1)).tolist():
-                group = tuple(a[cut_a[g] : cut_a[g + 1]]), tuple(b[cut_b[g] : cut_b[g + 1]])
-                named[g] = -1 - longer.setdefault(group, len(longer))
+            named = (a[first_a] << ID_BITS) | b[first_b]
+            several = np.flatnonzero((after_a - first_a > 1) | (after_b - first_b > 1))
+            list_a, list_b = a.tolist(), b.tolist()
+            borders = (of[several].tolist() for of in (first_a, after_a, first_b, after_b))
+            groups = [(tuple(list_a[i:j]), tuple(list_b[k:m])) for i, j, k, m in zip(*borders)]
+            named[several] = [-1 - longer[group] for group in groups]
             found.append(named)
-            borders = np.cumsum([len(part.encode()) for part in parts[members]])
+            sizes = map(len, parts[members] if text.isascii() else map(str.encode, parts[members]))
+            borders = np.cumsum(np.fromiter(sizes, dtype=np.int64))
             count[members] = np.diff(np.searchsorted(common, borders, side="right"), prepend=0)
     names, groups = np.unique(np.concatenate(found), return_inverse=True)
     longer_groups, low = list(longer), (1 << ID_BITS) - 1
@@ -172,22 +190,59 @@ def group_parts(parts: list[str], pair: TokenizerPair) -> tuple[list[tuple], Lis
     return spelled, Lists(count, groups)
 
 
-def align_slice(texts: list[str | None], pair: TokenizerPair) -> tuple[list[tuple], np.ndarray, np.ndarray]:
+class AlignedParts:
+    """Parts with the groups of their tokens, kept from slice to slice."""
+
+    def __init__(self, pair: TokenizerPair):
+        self.pair = pair
+        self.places, self.groups = numbering(), numbering()
+        self.spelled: list[str] = []
+        self.of_part = Lists(np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64))
+
+    def cut(self, texts: list[str | None]) -> list[np.ndarray | None]:
+        """The places of each text's parts; parts not met before are aligned."""
+        cut = [np.array(list(map(self.places.__getitem__, PART.findall(" " + text)))) if text else None for text in texts]
+        new = list(islice(self.places, len(self.spelled), None))
+        if new:
+            groups, of_new = group_parts(new, self.pair)
+            numbers = np.array(list(map(self.groups.__getitem__, groups)), dtype=np.int64)
+            written = [f"{','.join(map(str, a))}|{','.join(map(str, b))}" for a, b in groups]
+            at = of_new.values.tolist()
+            self.spelled += [";".join([written[g] for g in at[i : i + n]]) for i, n in zip(of_new.first.tolist(), of_new.count.tolist())]
+            both = (self.of_part.count, of_new.count), (self.of_part.values, numbers[of_new.values])
+            self.of_part = Lists(*map(np.concatenate, both))
+        return cut
+
+    def forget(self) -> None:
+        """Keep only the parts met first, up to ``KEPT_CHARACTERS``."""
+        sizes = np.cumsum(np.fromiter(map(len, self.places), dtype=np.int64))
+        kept = int(np.searchsorted(sizes, KEPT_CHARACTERS, side="right"))
+        for part in list(islice(self.places, kept, None)):
+            del self.places[part]
+        del self.spelled[kept:]
+        count = self.of_part.count[:kept].copy()
+        used, values = np.unique(self.of_part.values[: count.sum()], return_inverse=True)
+        groups, self.groups = list(self.groups), numbering()
+        for g in used.tolist():
+            self.groups[groups[g]]
+        self.of_part = Lists(count, values)
+
+
+@lru_cache(maxsize=1)
+def aligned_parts(byte_path: str, piece_path: str, changed: tuple[int, int]) -> AlignedParts:
+    """The parts that this Python worker has aligned by two tokenizer files, last changed at the given times."""
+    return AlignedParts(TokenizerPair(byte_path, piece_path))
+
+
+def align_slice(texts: list[str | None], known: AlignedParts) -> tuple[list[tuple], np.ndarray, np.ndarray]:
     """Alignment of every text, the id pairs that they link, and in how many texts each pair is linked.
 
     A text's links are given by their places in the list of pairs, as packed by ``pack_links``.
     """
-    places: dict[str, int] = {}
-    cut = [
-        np.array([places.setdefault(part, len(places)) for part in PART.findall(" " + text)]) if text else None
-        for text in texts
-    ]
-    groups, of_part = group_parts(list(places), pair)
+    cut = known.cut(texts)
+    pair, groups, of_part, spelled = known.pair, list(known.groups), known.of_part, known.spelled
     count = lambda lists: np.fromiter(map(len, lists), dtype=np.int64, count=len(lists))
     numbers = [of_part.sums(count([group[side] for group in groups])) for side in (0, 1)] + [of_part.count]
-    written = [f"{','.join(map(str, a))}|{','.join(map(str, b))}" for a, b in groups]
-    at = of_part.values.tolist()
-    spelled = [";".join([written[g] for g in at[i : i + n]]) for i, n in zip(of_part.first.tolist(), of_part.count.tolist())]
     links = [linked(a, b, pair) for a, b in groups]
     pairs, link_places = np.unique(np.array(list(chain.from_iterable(links)), dtype=np.int64), return_inverse=True)
     of_group = Lists(count(links), link_places)
@@ -198,8 +253,9 @@ def align_slice(texts: list[str | None], pair: TokenizerPair) -> tuple[list[tupl
             continue
         linked_places = np.sort(of_group.chain(of_part.chain(parts)))
         holders[linked_places[np.flatnonzero(np.diff(linked_places, prepend=-1))]] += 1
-        digest = hashlib.sha256(";".join([spelled[i] for i in parts.tolist()]).encode()).hexdigest()
+        digest = hashlib.sha256(";".join(map(spelled.__getitem__, parts.tolist())).encode()).hexdigest()
         rows.append((*[int(n[parts].sum()) for n in numbers], len(linked_places), digest, pack_links(linked_places)))
+    known.forget()
     return rows, pairs, holders
 
 
@@ -239,12 +295,12 @@ def aligned_texts(documents: DataFrame, byte_path: str, piece_path: str) -> Data
     """
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pair = TokenizerPair(byte_path, piece_path)
+        known = aligned_parts(byte_path, piece_path, (os.stat(byte_path).st_mtime_ns, os.stat(piece_path).st_mtime_ns))
         for part in text_slices(batches, SLICE_BYTES):
-            yield stored(part, pair)
+            yield stored(part, known)
 
-    def stored(part: pa.RecordBatch, pair: TokenizerPair) -> pa.RecordBatch:
-        rows, pairs, holders = align_slice(part["text"].to_pylist(), pair)
+    def stored(part: pa.RecordBatch, known: AlignedParts) -> pa.RecordBatch:
+        rows, pairs, holders = align_slice(part["text"].to_pylist(), known)
         rest = [None] * (len(rows) - 1)
         columns = [[uuid.uuid4().hex] * len(rows), part["doc_id"], *zip(*rows), [pairs, *rest], [holders, *rest]]
         return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, STORED)], schema=STORED)

@@ -69,3 +69,18 @@ def test_long_texts_and_empty_tables(documents, pair):
         a, b = next(pair.encode([" " + dict(texts)[r.doc_id]]))
         assert (r.n_a, r.n_b) == (len(a), len(b)) and r.n_groups <= min(r.n_a, r.n_b) <= r.n_links
     assert alignment.align_tokens(documents([])).count() == 0
+
+
+def test_known_parts_are_not_aligned_again(pair, monkeypatch):
+    texts = [t for t in odd_texts() if len(t or "") < 10_000]
+    known = alignment.AlignedParts(pair)
+    first = alignment.align_slice(texts, known)
+    monkeypatch.setattr(alignment, "KEPT_CHARACTERS", 100)
+    assert alignment.align_slice(texts[::-1], alignment.AlignedParts(pair))[0][::-1] == first[0]
+    with monkeypatch.context() as closed:
+        closed.setattr(alignment, "group_parts", None)
+        assert alignment.align_slice(texts, known)[0] == first[0]
+    assert 0 < sum(map(len, known.places)) <= 100
+    rows, pairs, holders = alignment.align_slice(texts, known)
+    counted = [dict(zip(p.tolist(), h.tolist())) for p, h in (first[1:], (pairs, holders))]
+    assert counted[0] == counted[1] and [r[:5] for r in rows] == [r[:5] for r in first[0]]
